@@ -1,0 +1,146 @@
+"""Per-payload state functions for ``groupBy("value").applyInPandasWithState``.
+
+Spark hands a function every row of one payload that arrived in the current micro-batch, possibly in
+several pandas chunks, together with that payload's state from earlier batches; the state lives in the
+checkpointed state store and survives restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+FIRST_COPY_OUTPUT = T.StructType([
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("ts_us", T.LongType()),
+    T.StructField("is_special", T.BooleanType()),
+    T.StructField("is_first", T.BooleanType()),
+    T.StructField("first_partition", T.IntegerType()),
+    T.StructField("first_offset", T.LongType()),
+])
+FIRST_COPY_STATE = T.StructType([
+    T.StructField("first_partition", T.IntegerType()),
+    T.StructField("first_offset", T.LongType()),
+])
+
+
+def first_copy(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Pass the first copy of a payload, flag every other copy.
+
+    The first copy is the one of the earliest micro-batch that saw the payload; within that batch, the
+    smallest (partition, offset).  Only the first copy's row is kept whole; the other copies are kept as
+    positions, so a payload with very many copies in one batch costs a few numbers per copy.
+    """
+    (value,) = key
+    best = None
+    positions = []
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        order = np.lexsort((chunk["offset"].to_numpy(), chunk["partition"].to_numpy()))
+        top = chunk.iloc[order[0]]
+        if best is None or (top["partition"], top["offset"]) < (best["partition"], best["offset"]):
+            best = top
+        positions.append(chunk[["partition", "offset", "ts_us", "is_special"]])
+    if best is None:
+        return
+    seen = pd.concat(positions, ignore_index=True)
+    if state.exists:
+        first_partition, first_offset = state.get
+        is_first = np.zeros(len(seen), dtype=bool)
+    else:
+        first_partition, first_offset = int(best["partition"]), int(best["offset"])
+        is_first = ((seen["partition"] == first_partition) & (seen["offset"] == first_offset)).to_numpy()
+        state.update((first_partition, first_offset))
+    out = pd.DataFrame({
+        "key": [best["key"] if f else None for f in is_first],
+        "value": [value if f else None for f in is_first],
+        "partition": seen["partition"].astype("int32"),
+        "offset": seen["offset"].astype("int64"),
+        "ts_us": seen["ts_us"].astype("int64"),
+        "is_special": seen["is_special"].astype(bool),
+        "is_first": is_first,
+        "first_partition": np.int32(first_partition),
+        "first_offset": np.int64(first_offset),
+    })
+    yield out
+
+
+HORIZON_OUTPUT = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("ts_us", T.LongType()),
+    T.StructField("kept", T.BooleanType()),
+])
+HORIZON_STATE = T.StructType([
+    T.StructField("last_kept_us", T.LongType()),
+    T.StructField("pending", T.ArrayType(T.StructType([
+        T.StructField("ts_us", T.LongType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]))),
+])
+
+
+def horizon_decider(horizon_us: int):
+    """State function keeping a payload unless a kept copy lies at most ``horizon_us`` earlier in event time.
+
+    Copies are judged in (timestamp, partition, offset) order, whatever order they arrive in.  Copies newer
+    than the watermark stay pending: each batch re-judges the pending copies of the payloads it touches
+    and emits their current decisions, so a late copy can still change them; the latest emitted decision
+    of a copy is its result.  Copies older than the watermark are final and leave the state, and a payload
+    whose last kept copy is more than the horizon behind the watermark is forgotten.
+    """
+    def decide(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        watermark_us = max(int(state.getCurrentWatermarkMs()), 0) * 1000
+        if state.hasTimedOut:
+            last_kept, pending = state.get
+            pending = pending or []
+            _finish(state, last_kept, pending, watermark_us, horizon_us, [])
+            return
+        if state.exists:
+            last_kept, pending = state.get
+            pending = list(pending or [])
+        else:
+            last_kept, pending = None, []
+        for chunk in chunks:
+            for ts, p, o in zip(chunk["ts_us"].tolist(), chunk["partition"].tolist(), chunk["offset"].tolist()):
+                pending.append((int(ts), int(p), int(o)))
+        pending = sorted({(int(t), int(p), int(o)) for t, p, o in pending})
+        decisions = []
+        running = last_kept
+        for ts, p, o in pending:
+            kept = running is None or ts - running > horizon_us
+            if kept:
+                running = ts
+            decisions.append((p, o, ts, kept))
+        if decisions:
+            yield pd.DataFrame(decisions, columns=["partition", "offset", "ts_us", "kept"]).astype(
+                {"partition": "int32", "offset": "int64", "ts_us": "int64", "kept": bool})
+        _finish(state, last_kept, pending, watermark_us, horizon_us, decisions)
+
+    return decide
+
+
+def _finish(state, last_kept, pending, watermark_us, horizon_us, decisions) -> None:
+    """Retire copies older than the watermark and keep or drop the payload's state."""
+    kept_at = {(p, o): k for p, o, _, k in decisions}
+    still = []
+    for ts, p, o in sorted(pending):
+        if ts < watermark_us:
+            if kept_at.get((p, o), last_kept is None or ts - last_kept > horizon_us):
+                last_kept = ts
+        else:
+            still.append((ts, p, o))
+    if not still and last_kept is not None and watermark_us - last_kept > horizon_us:
+        state.remove()
+        return
+    state.update((last_kept, still))
+    wake_ms = (max([t for t, _, _ in still], default=last_kept or 0) + horizon_us) // 1000 + 1
+    state.setTimeoutTimestamp(max(wake_ms, watermark_us // 1000 + 1))
