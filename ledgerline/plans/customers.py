@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import holdings as H
+from ledgerline.operators import rating as R
 from ledgerline.plans.contacts import CONTACT_CARDS_SQL, consolidate_contacts
 from ledgerline.sources.warehouse import read_parquet_table
 
@@ -29,6 +31,31 @@ def star_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.level_distribution(read_parquet_table(spark, data_dir, "pri_star_info"))
 
 
+#: Rated customers whose uid ends in one of these digits are kept out of training to measure the model.
+HELD_OUT_SUFFIXES = ("0", "1")
+
+
+def predict_star_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted star level (1 to 9) for every customer of the rating table, rated or not.
+
+    A random forest is trained on rated customers outside the held-out group, from holdings features.
+    """
+    stars = read_parquet_table(spark, data_dir, "pri_star_info")
+    features = R.customer_features(read_parquet_table(spark, data_dir, "pri_cust_base_info"),
+                                   read_parquet_table(spark, data_dir, "pri_cust_asset_acct_info"),
+                                   read_parquet_table(spark, data_dir, "pri_cust_liab_acct_info"),
+                                   read_parquet_table(spark, data_dir, "dm_v_as_djk_info"),
+                                   read_parquet_table(spark, data_dir, "dm_v_as_djkfq_info"))
+    levels = stars.groupBy("uid").agg(F.max("star_level").alias("star_level"))
+    customers = levels.join(features, "uid", "left").select(
+        "uid", "star_level", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in R.FEATURES])
+    training = customers.where(F.col("star_level").isin(*R.RATED_LEVELS)
+                               & ~R.is_held_out(F.col("uid"), HELD_OUT_SUFFIXES)) \
+        .withColumn("label", F.col("star_level").cast("double"))
+    model = R.train_rating_model(training)
+    return R.predict_levels(model, customers)
+
+
 # DuckDB statements of what the customer queries return, over views named like the tables.
 CUSTOMER_BALANCE_SUMMARY_SQL = """
 WITH a AS (SELECT DISTINCT * FROM pri_cust_asset_acct_info
