@@ -20,17 +20,23 @@ Body values become text: strings as they are, JSON null as NULL, numbers as writ
 
 from __future__ import annotations
 
+import sys
+
 import json
 import re
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 
 #: Allowed event types and body keys: they become table and column names.
 NAME_PATTERN = re.compile(r"[A-Za-z0-9_]+")
 
+# Ship this module's functions to the Python workers by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PARSED_SCHEMA = T.StructType([
     T.StructField("event_date", T.StringType()),
     T.StructField("event_type", T.StringType()),
@@ -131,13 +137,27 @@ def parse_event(raw: bytes | None) -> tuple[str | None, str | None, list | None,
 
 
 @F.pandas_udf(PARSED_SCHEMA)
-def _parse_batch(values: pd.Series) -> pd.DataFrame:
-    rows = [parse_event(v) for v in values]
+def _parse_batch(events: pd.DataFrame) -> pd.DataFrame:
+    rows = [parse_event(v) for v in events["value"]]
     return pd.DataFrame(rows, columns=["event_date", "event_type", "fields", "reason"])
 
 
-def parse_envelope(value: Column) -> Column:
-    """Struct of event_date, event_type, fields (MAP<STRING,STRING>) and reason for a binary or text line."""
-    parsed = _parse_batch(value.cast("binary"))
-    return F.struct(parsed["event_date"].alias("event_date"), parsed["event_type"].alias("event_type"),
-                    F.map_from_entries(parsed["fields"]).alias("fields"), parsed["reason"].alias("reason"))
+#: Marked non-deterministic only so that the optimizer neither copies the parser into pushed-down filters
+#: nor evaluates it twice; for a given line it always returns the same result.
+_PARSE = _parse_batch.asNondeterministic()
+
+
+def parse_envelope(value: Column, position: list[Column] | None = None) -> Column:
+    """Struct of event_date, event_type, fields (key/value entries) and reason for a binary or text line.
+
+    Select it into a column once and read its fields in a later projection (see :func:`unpack`), so that
+    the parser runs once per line.  ``position`` (the message's partition and offset) travels with the line
+    into the parser.
+    """
+    return _PARSE(F.struct(*(position or []), value.cast("binary").alias("value")))
+
+
+def unpack(parsed: Column) -> list[Column]:
+    """event_date, event_type, fields as MAP<STRING,STRING>, reason."""
+    return [parsed["event_date"].alias("event_date"), parsed["event_type"].alias("event_type"),
+            F.map_from_entries(parsed["fields"]).alias("fields"), parsed["reason"].alias("reason")]

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import utf8_text
-from ledgerline.functions.event_json import parse_envelope
+from ledgerline.functions.event_json import parse_envelope, unpack
 
 #: Per-type key renames: sa events carry their transaction date as tran_date_date.
 FIELD_RENAMES = {"sa": {"tran_date_date": "tran_date"}}
@@ -42,8 +42,9 @@ def target_table(event_type: Column) -> Column:
 
 def parse_events(events: DataFrame) -> DataFrame:
     """partition, offset, value, event_date, event_type, fields, reason for every event line."""
-    parsed = events.select("partition", "offset", "value", parse_envelope(F.col("value")).alias("_p"))
-    return parsed.select("partition", "offset", "value", "_p.event_date", "_p.event_type", "_p.fields", "_p.reason")
+    parsed = events.select("partition", "offset", "value",
+                           parse_envelope(F.col("value"), [F.col("partition"), F.col("offset")]).alias("_p"))
+    return parsed.select("partition", "offset", "value", *unpack(F.col("_p")))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -58,6 +59,12 @@ def body_fields(parsed: DataFrame) -> DataFrame:
                     F.col("_e")["value"].alias("value")))
 
 
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row: a one-element ``transform`` binds it to a lambda
+    variable, so an expensive expression referenced many times in ``body`` is not repeated."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _key_not_in(keys: tuple[str, ...]):
     def test(entry: Column) -> Column:
         return ~entry["key"].isin(*keys)
@@ -74,33 +81,45 @@ def _sorted_map(entries: Column) -> Column:
     return F.map_from_entries(F.array_sort(entries))
 
 
+def _renamer(event_type: str, old: str, new: str):
+    def apply(fields: Column) -> Column:
+        kept = F.filter(F.map_entries(fields), _key_not_in((old, new)))
+        moved = F.array(F.struct(F.lit(new).alias("key"), F.try_element_at(fields, F.lit(old)).alias("value")))
+        renamed = _sorted_map(F.concat(kept, moved))
+        return F.when((F.col("event_type") == F.lit(event_type)) & F.map_contains_key(fields, old),
+                      renamed).otherwise(fields)
+    return apply
+
+
+def renamed_fields(fields: Column, renames: dict[str, dict[str, str]] | None = None) -> Column:
+    renames = FIELD_RENAMES if renames is None else renames
+    for event_type, mapping in renames.items():
+        for old, new in mapping.items():
+            fields = bind(fields, _renamer(event_type, old, new))
+    return fields
+
+
 def rename_fields(df: DataFrame, renames: dict[str, dict[str, str]] | None = None) -> DataFrame:
     """Move values to their new key for the listed event types, replacing an existing value there.
 
     A body without the old key is left alone.  The moved value may be NULL.
     """
-    renames = FIELD_RENAMES if renames is None else renames
-    fields = F.col("fields")
-    for event_type, mapping in renames.items():
-        for old, new in mapping.items():
-            kept = F.filter(F.map_entries(fields), _key_not_in((old, new)))
-            moved = F.array(F.struct(F.lit(new).alias("key"), F.try_element_at(fields, F.lit(old)).alias("value")))
-            renamed = _sorted_map(F.concat(kept, moved))
-            fields = F.when((F.col("event_type") == F.lit(event_type)) & F.map_contains_key(fields, old),
-                            renamed).otherwise(fields)
-    return df.withColumn("fields", fields)
+    return df.withColumn("fields", renamed_fields(F.col("fields"), renames))
+
+
+def cleaned_fields(fields: Column) -> Column:
+    return F.transform_values(fields, lambda k, v: F.translate(v, DELETED_CHARACTER, ""))
 
 
 def clean_values(df: DataFrame) -> DataFrame:
     """Delete every single quote from the values; keys and NULLs stay as they are."""
-    return df.withColumn("fields", F.transform_values(
-        "fields", lambda k, v: F.translate(v, DELETED_CHARACTER, "")))
+    return df.withColumn("fields", cleaned_fields(F.col("fields")))
 
 
 def cleaned_events(parsed: DataFrame) -> DataFrame:
     """Accepted events with renamed and cleaned fields: partition, offset, event_type, fields (+ value)."""
-    return clean_values(rename_fields(accepted(parsed))).select("partition", "offset", "value", "event_type",
-                                                                 "fields")
+    return accepted(parsed).select("partition", "offset", "value", "event_type",
+                                   cleaned_fields(renamed_fields(F.col("fields"))).alias("fields"))
 
 
 @dataclass(frozen=True)
@@ -155,29 +174,35 @@ def convert(text: Column, data_type: str) -> tuple[Column, Column]:
     raise ValueError(f"unsupported detail column type {data_type!r}")
 
 
-def _field(name: str) -> Column:
-    return F.try_element_at(F.col("fields"), F.lit(name))
+def _field(name: str, fields: Column | None = None) -> Column:
+    return F.try_element_at(F.col("fields") if fields is None else fields, F.lit(name))
 
 
 def _any(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions, F.lit(False))
 
 
-def load_reason(catalog: dict[str, list[DetailColumn]]) -> Column:
+def _reason_for(catalog: dict[str, list[DetailColumn]]):
+    def reason_of(fields: Column) -> Column:
+        reason = None
+        for event_type, cols in catalog.items():
+            names = tuple(c.name for c in cols)
+            unknown = F.exists(F.map_keys(fields), _not_in(names))
+            missing = _any([_field(c.name, fields).isNull() for c in cols if not c.nullable])
+            bad = _any([_field(c.name, fields).isNotNull() & ~convert(_field(c.name, fields), c.data_type)[1]
+                        for c in cols if c.data_type != "STRING"])
+            check = (F.when(unknown, F.lit("unknown_field")).when(missing, F.lit("null_required"))
+                     .when(bad, F.lit("bad_value")))
+            is_type = F.col("event_type") == F.lit(event_type)
+            reason = F.when(is_type, check) if reason is None else reason.when(is_type, check)
+        return F.lit("no_schema") if reason is None else reason.otherwise(F.lit("no_schema"))
+    return reason_of
+
+
+def load_reason(catalog: dict[str, list[DetailColumn]], fields: Column | None = None) -> Column:
     """First failing load check, NULL when the event loads: no_schema, unknown_field, null_required,
-    bad_value.  Type names compare exactly."""
-    reason = None
-    for event_type, cols in catalog.items():
-        names = [c.name for c in cols]
-        unknown = F.exists(F.map_keys(F.col("fields")), _not_in(tuple(names)))
-        missing = _any([_field(c.name).isNull() for c in cols if not c.nullable])
-        bad = _any([_field(c.name).isNotNull() & ~convert(_field(c.name), c.data_type)[1]
-                    for c in cols if c.data_type != "STRING"])
-        check = (F.when(unknown, F.lit("unknown_field")).when(missing, F.lit("null_required"))
-                 .when(bad, F.lit("bad_value")))
-        is_type = F.col("event_type") == F.lit(event_type)
-        reason = F.when(is_type, check) if reason is None else reason.when(is_type, check)
-    return F.lit("no_schema") if reason is None else reason.otherwise(F.lit("no_schema"))
+    bad_value.  Type names compare exactly.  The fields map is bound once and then inspected."""
+    return bind(F.col("fields") if fields is None else fields, _reason_for(catalog))
 
 
 def with_load_reason(cleaned: DataFrame, catalog: dict[str, list[DetailColumn]]) -> DataFrame:
