@@ -1,4 +1,4 @@
-"""Per-payload state functions for ``groupBy("value").applyInPandasWithState``.
+"""Per-payload state function for ``groupBy("value").applyInPandasWithState``: event-time deduplication.
 
 Spark hands a function every row of one payload that arrived in the current micro-batch, possibly in
 several pandas chunks, together with that payload's state from earlier batches; the state lives in the
@@ -19,65 +19,6 @@ from pyspark.sql import types as T
 # Ship this module's functions to the Python workers by value, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FIRST_COPY_OUTPUT = T.StructType([
-    T.StructField("key", T.BinaryType()),
-    T.StructField("value", T.BinaryType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("ts_us", T.LongType()),
-    T.StructField("is_special", T.BooleanType()),
-    T.StructField("is_first", T.BooleanType()),
-    T.StructField("first_partition", T.IntegerType()),
-    T.StructField("first_offset", T.LongType()),
-])
-FIRST_COPY_STATE = T.StructType([
-    T.StructField("first_partition", T.IntegerType()),
-    T.StructField("first_offset", T.LongType()),
-])
-
-
-def first_copy(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Pass the first copy of a payload, flag every other copy.
-
-    The first copy is the one of the earliest micro-batch that saw the payload; within that batch, the
-    smallest (partition, offset).  Only the first copy's row is kept whole; the other copies are kept as
-    positions, so a payload with very many copies in one batch costs a few numbers per copy.
-    """
-    (value,) = key
-    best = None
-    positions = []
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        order = np.lexsort((chunk["offset"].to_numpy(), chunk["partition"].to_numpy()))
-        top = chunk.iloc[order[0]]
-        if best is None or (top["partition"], top["offset"]) < (best["partition"], best["offset"]):
-            best = top
-        positions.append(chunk[["partition", "offset", "ts_us", "is_special"]])
-    if best is None:
-        return
-    seen = pd.concat(positions, ignore_index=True)
-    if state.exists:
-        first_partition, first_offset = state.get
-        is_first = np.zeros(len(seen), dtype=bool)
-    else:
-        first_partition, first_offset = int(best["partition"]), int(best["offset"])
-        is_first = ((seen["partition"] == first_partition) & (seen["offset"] == first_offset)).to_numpy()
-        state.update((first_partition, first_offset))
-    out = pd.DataFrame({
-        "key": [best["key"] if f else None for f in is_first],
-        "value": [value if f else None for f in is_first],
-        "partition": seen["partition"].astype("int32"),
-        "offset": seen["offset"].astype("int64"),
-        "ts_us": seen["ts_us"].astype("int64"),
-        "is_special": seen["is_special"].astype(bool),
-        "is_first": is_first,
-        "first_partition": np.int32(first_partition),
-        "first_offset": np.int64(first_offset),
-    })
-    yield out
-
-
 HORIZON_OUTPUT = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
