@@ -44,9 +44,15 @@ def non_null(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("value").isNotNull())
 
 
-def first_occurrences(messages: DataFrame, with_special: bool = False) -> DataFrame:
+def first_occurrences(messages: DataFrame, with_special: bool = False,
+                      carry: tuple[str, ...] | None = None) -> DataFrame:
     """One row per distinct non-NULL value: the first copy's columns, ``copies`` and, when asked,
-    ``is_special`` of the first copy and ``special_copies`` over all copies."""
+    ``is_special`` of the first copy and ``special_copies`` over all copies.
+
+    ``carry`` names the columns kept from the first copy (all by default); the rest are not shuffled.
+    """
+    keep = set(carry or messages.columns) | {"value", "partition", "offset"} | ({"headers"} if with_special else set())
+    messages = messages.select(*[c for c in messages.columns if c in keep])
     rest = [c for c in messages.columns if c != "value"]
     aggs = [F.min_by(F.struct(*rest), F.struct("partition", "offset")).alias("_first"),
             F.count(F.lit(1)).alias("copies")]

@@ -21,7 +21,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _firsts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.first_occurrences(_messages(spark, data_dir), with_special=True)
+    return M.first_occurrences(_messages(spark, data_dir), with_special=True,
+                               carry=("key", "partition", "offset", "timestamp", "headers"))
 
 
 def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 #: Settings every ledgerline job relies on: UTC day boundaries, adaptive execution (partition coalescing and
 #: skew-join splitting), Arrow transfer for the few pandas steps, and RocksDB for streaming state so that
-#: deduplication state can outgrow the heap.
+#: deduplication state can outgrow the heap.  Joins are broadcast only by adaptive execution, after the
+#: smaller side has been materialised and measured below the threshold, never on a planning estimate.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
