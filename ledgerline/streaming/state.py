@@ -11,7 +11,6 @@ import sys
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import types as T

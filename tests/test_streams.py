@@ -88,7 +88,7 @@ def test_horizon_dedup_equals_event_time_brute_force(spark, small_dir, scratch_d
     assert got == _brute_force_horizon(rows, 600)
 
 
-def test_brute_force_reference_keeps_after_the_horizon():
+def test_brute_force_scan_keeps_after_the_horizon():
     t0 = dt.datetime(2026, 3, 1)
     rows = [(b"x", 0, 1, t0), (b"x", 0, 2, t0 + dt.timedelta(minutes=10)), (b"x", 0, 3, t0 + dt.timedelta(minutes=11)),
             (b"x", 0, 4, t0 + dt.timedelta(minutes=20))]
