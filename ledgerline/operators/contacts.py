@@ -165,3 +165,25 @@ def diff_cards(old: DataFrame, new: DataFrame) -> DataFrame:
                     | ~F.col("old_address").eqNullSafe(F.col("contact_address")), F.lit("update")))
     return joined.select("uid", action.alias("action"), "contact_phone", "contact_address") \
         .where(F.col("action").isNotNull())
+
+
+def contact_quality(df: DataFrame) -> DataFrame:
+    """Per customer, the contact rows the card rules drop or may misfile.
+
+    n_placeholder: NULL, '' or '-'; n_padded: other values with leading or trailing blanks (kept as they
+    are by the cards); n_nonstandard_type: a NULL type or one that differs from its trimmed upper-case form
+    (such rows become addresses); n_phone_with_letters: phone-typed values holding letters or '@'.
+    """
+    contact, con_type = F.col("contact"), F.col("con_type")
+    placeholder = is_placeholder(contact)
+    padded = ~placeholder & (contact != F.trim(contact))
+    nonstandard = con_type.isNull() | (con_type != F.upper(F.trim(con_type)))
+    lettered = (channel_of(con_type) == F.lit("phone")) & ~placeholder & contact.rlike("[A-Za-z@]")
+
+    def count_of(flag: Column) -> Column:
+        return F.count(F.when(flag, F.lit(1))).cast("bigint")
+
+    return (df.where(F.col("uid").isNotNull()).groupBy("uid")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"), count_of(placeholder).alias("n_placeholder"),
+                 count_of(padded).alias("n_padded"), count_of(nonstandard).alias("n_nonstandard_type"),
+                 count_of(lettered).alias("n_phone_with_letters")))

@@ -92,6 +92,11 @@ def link_customers_by_shared_contact(spark: SparkSession, data_dir: str) -> Data
             .select(F.col("node").alias("uid"), F.col("component").alias("group_id"), "group_size"))
 
 
+def customer_contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: placeholder, blank-padded, oddly typed and letter-holding phone contact rows."""
+    return C.contact_quality(_contacts(spark, data_dir))
+
+
 # DuckDB statements of what the contact queries return, over views named like the tables.
 CONTACT_CARDS_SQL = """
 WITH t AS (SELECT DISTINCT uid, con_type, contact FROM pri_cust_contact_info
@@ -185,3 +190,14 @@ r(node, reach) AS (
 g AS (SELECT node, min(reach) AS group_id FROM r GROUP BY node)
 SELECT node AS uid, group_id, count(*) OVER (PARTITION BY group_id)::BIGINT AS group_size FROM g
 """
+
+CUSTOMER_CONTACT_QUALITY_SQL = """
+SELECT uid, count(*)::BIGINT AS n_rows,
+  count(*) FILTER (WHERE contact IS NULL OR contact IN ('', '-'))::BIGINT AS n_placeholder,
+  count(*) FILTER (WHERE contact IS NOT NULL AND contact NOT IN ('', '-') AND contact <> trim(contact))::BIGINT
+    AS n_padded,
+  count(*) FILTER (WHERE con_type IS NULL OR con_type <> upper(trim(con_type)))::BIGINT AS n_nonstandard_type,
+  count(*) FILTER (WHERE con_type IN ('TEL','OTH','MOB') AND contact IS NOT NULL AND contact NOT IN ('', '-')
+                   AND regexp_matches(contact, '[A-Za-z@]'))::BIGINT AS n_phone_with_letters
+FROM pri_cust_contact_info WHERE uid IS NOT NULL GROUP BY uid
+"""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import math
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ def test_parse_values_keep_their_json_text():
     assert parse_event(b'{"eventType":"shop","eventBody":"{\\"uid\\":\\"1\\"}"}')[2] == [{"key": "uid", "value": "1"}]
 
 
+# Made-up events, one per rule of the load.
 EVENTS = [
     (0, 0, '{"eventType":"shop","eventBody":{"uid":"1","shop_name":"O\'Neil"}}'),
     (0, 1, '{"eventType":"sa","eventBody":{"uid":"1","tran_date_date":"2024-01-02","tran_date":"old"}}'),
@@ -105,3 +107,21 @@ def test_every_event_is_loaded_or_rejected(spark, small_dir):
     from ledgerline.plans import events as P
     n_events = P.parse_event_envelopes(spark, small_dir).count()
     assert P.load_events(spark, small_dir).count() + P.event_rejects(spark, small_dir).count() == n_events
+
+
+def test_quantiles_respect_the_rank_error(spark, small_dir):
+    from ledgerline.plans import events as P
+    shop = P.load_shop_detail(spark, small_dir).where("tran_date is not null and tran_amt is not null")
+    amounts = {}
+    for r in shop.select("tran_date", "tran_amt").collect():
+        amounts.setdefault(r.tran_date, []).append(r.tran_amt)
+    for r in P.approx_tran_amt_quantiles(spark, small_dir).collect():
+        values = amounts[r.tran_date]
+        assert r.n_values == len(values)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert got in values
+            at_most = sum(1 for v in values if v <= got)
+            under = sum(1 for v in values if v < got)
+            low, high = math.floor((q - 0.01) * len(values)), math.ceil((q + 0.01) * len(values))
+            # With repeated amounts the returned value covers the ranks under+1 .. at_most.
+            assert at_most >= low and under <= high
