@@ -95,6 +95,17 @@ def contact_cards(df: DataFrame) -> DataFrame:
     return grouped.select("uid", *cards_from_pairs(F.col("pairs")))
 
 
+def union_channels(phones: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Cards from separately built per-channel lists (uid, contacts): a bag union padded with '' for the
+    missing side, merged per uid.  :func:`contact_cards` computes the same cards in one aggregation."""
+    both = (phones.select("uid", F.col("contacts").alias("contact_phone"))
+            .unionByName(addresses.select("uid", F.col("contacts").alias("contact_address")),
+                         allowMissingColumns=True)
+            .fillna("", ["contact_phone", "contact_address"]))
+    return both.groupBy("uid").agg(F.concat_ws("", F.collect_list("contact_phone")).alias("contact_phone"),
+                                   F.concat_ws("", F.collect_list("contact_address")).alias("contact_address"))
+
+
 def conform_cards(cards: DataFrame) -> DataFrame:
     """The card table's declared shape: uid (never NULL), contact_phone, contact_address, all strings."""
     return cards.where(F.col("uid").isNotNull()).select(*[F.col(c).cast("string").alias(c) for c in CARD_COLUMNS])

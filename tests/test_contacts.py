@@ -83,3 +83,10 @@ def test_components_match_union_find_on_long_chains(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
                                spark.createDataFrame(edges, "src string, dst string"))
     assert {r.node: r.component for r in got.collect()} == _union_find(edges, nodes)
+
+
+def test_union_of_channel_lists_equals_fused_cards(spark):
+    df = spark.createDataFrame(RECORDS, SCHEMA)
+    lists = C.contact_lists(df)
+    unioned = C.union_channels(lists.where("channel = 'phone'"), lists.where("channel = 'address'"))
+    assert sorted(unioned.collect()) == sorted(C.contact_cards(df).collect())

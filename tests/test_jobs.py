@@ -65,3 +65,23 @@ def test_card_conform_drops_nothing_valid(spark, small_dir):
     cards = contacts.consolidate_contacts(spark, small_dir)
     assert cards.where("uid is null").count() == 0
     assert C.conform_cards(cards).count() == cards.count()
+
+
+def test_replay_publishes_every_archive_line(spark, small_dir, scratch_dir):
+    from ledgerline.plans import messages
+    archive = os.path.join(scratch_dir, "special")
+    append_lines(messages.special_archive(spark, small_dir), archive)
+    topic = os.path.join(scratch_dir, "topic")
+    jobs.replay_archive_job(spark, archive, topic, fmt="parquet")
+    got = sorted(bytes(r.value) for r in spark.read.parquet(topic).collect())
+    want = sorted(bytes(r.value) for r in messages.replay_special_archive(spark, small_dir).collect())
+    assert got == want
+
+
+def test_export_script_writes_one_line_per_statement(spark, small_dir, scratch_dir):
+    from ledgerline.plans import events
+    path = os.path.join(scratch_dir, "script")
+    firsts = M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet"))
+    jobs.export_load_script_job(spark, firsts, path)
+    lines = read_lines(spark, path)
+    assert lines.count() == events.export_load_script(spark, small_dir).count()
