@@ -138,3 +138,103 @@ def events_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event lines as text, as an archive holds them (used by the load job's tests)."""
     return M.dedup(read_parquet_table(spark, data_dir, "txn_messages")).select(
         "partition", "offset", utf8_text(F.col("value")).alias("value"))
+
+
+# DuckDB statements of what the event queries return, over views named like the tables.  The event load is
+# restated with DuckDB's JSON functions: envelope checks, last value per repeated key, the sa rename, quote
+# deletion, the catalog checks and the typed projection.  (Maps of field text are left out: DuckDB re-prints
+# unquoted numbers, so only typed values and counts are compared.)
+EVENT_LOAD_CTE = r"""
+WITH m AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS rn
+           FROM txn_messages WHERE value IS NOT NULL),
+f AS (SELECT "partition" AS p, "offset" AS o, decode(value) AS v FROM m WHERE rn = 1),
+k AS (SELECT p, o, v, json_valid(v) AS ok FROM f),
+t AS (SELECT *, CASE WHEN ok THEN json_type(v) END AS vt, CASE WHEN ok THEN json_type(v, '$.eventType') END AS tt,
+             CASE WHEN ok THEN v->>'$.eventType' END AS et, CASE WHEN ok THEN json_type(v, '$.eventBody') END AS bt,
+             CASE WHEN ok THEN v->>'$.eventBody' END AS bs FROM k),
+b AS (SELECT *, CASE WHEN bt = 'OBJECT' THEN bs
+                     WHEN bt = 'VARCHAR' AND json_valid(bs) THEN CASE WHEN json_type(bs) = 'OBJECT' THEN bs END
+                END AS body FROM t),
+r AS (SELECT *, CASE WHEN NOT ok OR vt <> 'OBJECT' THEN 'bad_json'
+                     WHEN tt IS DISTINCT FROM 'VARCHAR' OR NOT regexp_full_match(et, '[A-Za-z0-9_]+') THEN 'bad_type'
+                     WHEN body IS NULL THEN 'bad_body'
+                     WHEN len(json_keys(body)) = 0 THEN 'empty_body'
+                     WHEN len(list_filter(json_keys(body), lambda x: NOT regexp_full_match(x, '[A-Za-z0-9_]+'))) > 0
+                       THEN 'bad_key' END AS reason FROM b),
+e AS (SELECT r.p, r.o, r.et, j.key, j.id,
+             CASE WHEN j.type = 'NULL' THEN NULL WHEN j.type = 'VARCHAR' THEN j.value->>'$' ELSE j.value::VARCHAR END AS val
+      FROM r, json_each(r.body) AS j WHERE r.reason IS NULL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY p, o, key ORDER BY id DESC) AS last FROM e) WHERE last = 1),
+s AS (SELECT *, bool_or(key = 'tran_date_date') OVER (PARTITION BY p, o) AS has_old FROM l),
+c AS (SELECT p, o, et, CASE WHEN et = 'sa' AND key = 'tran_date_date' THEN 'tran_date' ELSE key END AS key,
+             replace(val, '''', '') AS val
+      FROM s WHERE NOT (et = 'sa' AND has_old AND key = 'tran_date')),
+fv AS (SELECT c.*, d.data_type, d.column_name IS NOT NULL AS known,
+              CASE WHEN c.val IS NULL OR d.data_type IS NULL OR d.data_type = 'STRING' THEN true
+                   WHEN d.data_type = 'DATE' THEN regexp_full_match(c.val, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                                  AND try_strptime(c.val, '%Y-%m-%d') IS NOT NULL
+                   WHEN d.data_type = 'INT' THEN regexp_full_match(c.val, '-?[0-9]+') AND TRY_CAST(c.val AS INTEGER) IS NOT NULL
+                   ELSE regexp_full_match(c.val, '-?[0-9]+(\.[0-9]{1,2})?') AND TRY_CAST(c.val AS DECIMAL(18,2)) IS NOT NULL
+              END AS good
+       FROM c LEFT JOIN (SELECT DISTINCT event_type, column_name, data_type FROM detail_columns) d
+         ON d.event_type = c.et AND d.column_name = c.key),
+ev AS (SELECT p, o, et, bool_or(NOT known) AS unknown, bool_or(NOT good) AS bad FROM fv GROUP BY p, o, et),
+req AS (SELECT ev.p, ev.o, bool_or(fv.val IS NULL) AS missing
+        FROM ev JOIN (SELECT DISTINCT event_type, column_name FROM detail_columns WHERE NOT nullable) q ON q.event_type = ev.et
+        LEFT JOIN fv ON fv.p = ev.p AND fv.o = ev.o AND fv.key = q.column_name GROUP BY ev.p, ev.o),
+chk AS (SELECT ev.p, ev.o, ev.et,
+               CASE WHEN ev.et NOT IN (SELECT event_type FROM detail_columns) THEN 'no_schema'
+                    WHEN ev.unknown THEN 'unknown_field' WHEN coalesce(req.missing, false) THEN 'null_required'
+                    WHEN ev.bad THEN 'bad_value' END AS load_reason
+        FROM ev LEFT JOIN req ON req.p = ev.p AND req.o = ev.o),
+loaded AS (SELECT p, o, et FROM chk WHERE load_reason IS NULL),
+rejected AS (SELECT p, o, reason FROM r WHERE reason IS NOT NULL
+             UNION ALL SELECT p, o, load_reason FROM chk WHERE load_reason IS NOT NULL)
+"""
+
+
+def _typed_detail_sql(event_type: str, columns: list[tuple[str, str]]) -> str:
+    def typed(name: str, data_type: str) -> str:
+        pick = f"first(fv.val) FILTER (WHERE fv.key = '{name}')"
+        cast = {"STRING": "VARCHAR", "INT": "INTEGER", "DATE": "DATE"}.get(data_type, data_type)
+        return f"CAST({pick} AS {cast}) AS {name}"
+    cols = ", ".join(typed(n, t) for n, t in columns)
+    return (EVENT_LOAD_CTE + f"SELECT l.p AS partition, l.o AS offset, {cols} FROM loaded l "
+            f"LEFT JOIN fv ON fv.p = l.p AND fv.o = l.o WHERE l.et = '{event_type}' GROUP BY l.p, l.o")
+
+
+LOAD_SHOP_DETAIL_SQL = _typed_detail_sql("shop", [
+    ("tran_date", "DATE"), ("tran_channel", "STRING"), ("shop_code", "STRING"), ("hlw_tran_type", "STRING"),
+    ("tran_time", "STRING"), ("shop_name", "STRING"), ("order_code", "STRING"), ("uid", "STRING"),
+    ("score_num", "INT"), ("current_status", "STRING"), ("tran_amt", "DECIMAL(18,2)"), ("legal_name", "STRING"),
+    ("etl_dt", "DATE")])
+LOAD_SA_DETAIL_SQL = _typed_detail_sql("sa", [
+    ("uid", "STRING"), ("acct_no", "STRING"), ("tran_date", "DATE"), ("tran_amt", "DECIMAL(18,2)"),
+    ("tran_type", "STRING"), ("bal", "DECIMAL(18,2)"), ("channel", "STRING"), ("etl_dt", "DATE")])
+LOAD_ATM_DETAIL_SQL = _typed_detail_sql("atm", [
+    ("uid", "STRING"), ("card_no", "STRING"), ("atm_code", "STRING"), ("tran_amt", "DECIMAL(18,2)"),
+    ("tran_date", "DATE"), ("tran_time", "STRING")])
+LOAD_BILL_DETAIL_SQL = _typed_detail_sql("bill", [
+    ("uid", "STRING"), ("bill_no", "STRING"), ("bill_amt", "DECIMAL(18,2)"), ("due_date", "DATE"),
+    ("paid_flag", "STRING")])
+
+EVENT_REJECTS_SQL = EVENT_LOAD_CTE + """
+SELECT x.p AS partition, x.o AS offset, f.v AS value, x.reason FROM rejected x JOIN f ON f.p = x.p AND f.o = x.o"""
+
+EVENT_REJECT_SUMMARY_SQL = EVENT_LOAD_CTE + "SELECT reason, count(*)::BIGINT AS n_events FROM rejected GROUP BY reason"
+
+DETAIL_TABLE_COUNTS_SQL = EVENT_LOAD_CTE + """
+SELECT 'dm.dm_v_tr_' || et || '_mx' AS target_table, et AS event_type, count(*)::BIGINT AS n_rows FROM loaded GROUP BY et"""
+
+EVENTS_PER_CUSTOMER_SQL = EVENT_LOAD_CTE + """
+SELECT fv.val AS uid, l.et AS event_type, count(*)::BIGINT AS n_events
+FROM loaded l JOIN fv ON fv.p = l.p AND fv.o = l.o AND fv.key = 'uid' WHERE fv.val IS NOT NULL GROUP BY 1, 2"""
+
+ORPHAN_EVENT_CUSTOMERS_SQL = EVENT_LOAD_CTE + """
+SELECT fv.val AS uid, count(*)::BIGINT AS n_events
+FROM loaded l JOIN fv ON fv.p = l.p AND fv.o = l.o AND fv.key = 'uid'
+WHERE fv.val IS NOT NULL AND fv.val NOT IN (SELECT uid FROM pri_cust_base_info WHERE uid IS NOT NULL) GROUP BY 1"""
+
+SHOP_DAILY_TOTALS_SQL = "WITH shop AS (" + LOAD_SHOP_DETAIL_SQL.replace("\n", " ") + """)
+SELECT tran_date, shop_code, count(*)::BIGINT AS n_txn, sum(tran_amt)::DECIMAL(38,2) AS total_amt,
+       count(DISTINCT uid)::BIGINT AS n_customers FROM shop GROUP BY tran_date, shop_code"""
