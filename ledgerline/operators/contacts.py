@@ -132,10 +132,12 @@ def row_time(df: DataFrame) -> Column:
 def card_changes(df: DataFrame, cutoff: str) -> DataFrame:
     """Insert/update/delete set that turns cards built from rows before ``cutoff`` into current cards.
 
+    ``cutoff`` is a timestamp text; give it a zone (``...Z``) to make it independent of the session zone.
+
     Old and new cards come out of one aggregation by uid (rows before the cutoff feed both), so the change
     set needs one shuffle and no join.  A row without a time counts as before the cutoff.
     """
-    before = F.coalesce(row_time(df) < F.to_timestamp(F.lit(cutoff)), F.lit(True))
+    before = F.coalesce(row_time(df) < F.lit(cutoff).cast("timestamp"), F.lit(True))
     pair = F.struct("con_type", "contact")
     valid = df.where(F.col("uid").isNotNull() & ~is_placeholder(F.col("contact"))).withColumn("_old", before)
     grouped = (valid.groupBy("uid")

@@ -10,8 +10,8 @@ from ledgerline.operators.graph import connected_components
 from ledgerline.sources.warehouse import read_parquet_table, strip_table_prefix
 
 CONTACT_TABLE = "pri_cust_contact_info"
-#: Cards built before this instant are refreshed by :func:`contact_card_changes`.
-CHANGE_CUTOFF = "2026-02-01 00:00:00"
+#: Cards built before this instant (UTC) are refreshed by :func:`contact_card_changes`.
+CHANGE_CUTOFF = "2026-02-01T00:00:00Z"
 
 
 def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:

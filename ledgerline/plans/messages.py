@@ -169,9 +169,9 @@ SELECT decode((list_filter(headers, lambda h: h.key = 'groupId'))[-1].value) AS
 FROM f GROUP BY 1"""
 
 INGEST_VOLUME_BY_DAY_SQL = MESSAGES_CTE + """,
-a AS (SELECT CAST("timestamp" AS DATE) AS day, count(*) AS n_messages, count(*) FILTER (WHERE value IS NULL) AS n_null
+a AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS n_messages, count(*) FILTER (WHERE value IS NULL) AS n_null
       FROM txn_messages GROUP BY 1),
-b AS (SELECT CAST("timestamp" AS DATE) AS day, count(*) AS n_first, count(*) FILTER (WHERE sp) AS n_special
+b AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS n_first, count(*) FILTER (WHERE sp) AS n_special
       FROM f GROUP BY 1)
 SELECT a.day, a.n_messages::BIGINT AS n_messages, a.n_null::BIGINT AS n_null, coalesce(b.n_first, 0)::BIGINT AS n_first,
        (a.n_messages - a.n_null - coalesce(b.n_first, 0))::BIGINT AS n_repeat, coalesce(b.n_special, 0)::BIGINT AS n_special

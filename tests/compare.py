@@ -12,7 +12,8 @@ import duckdb
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # A zone other than UTC, so that statements which depend on the session zone show up as failures.
+    con.execute("SET TimeZone='Asia/Shanghai'")
     for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")

@@ -53,7 +53,7 @@ def test_changes_applied_to_old_cards_give_new_cards(spark):
         .select("uid", "con_type", "contact", F.to_timestamp("t").alias("update_date"),
                 F.lit(None).cast("timestamp").alias("create_date"))
     old = C.contact_cards(df.where(F.coalesce(C.row_time(df) < F.lit("2026-02-01").cast("timestamp"), F.lit(True))))
-    changes = C.card_changes(df, "2026-02-01 00:00:00")
+    changes = C.card_changes(df, "2026-02-01T00:00:00Z")
     assert {(r.uid, r.action) for r in changes.collect()} == {("u1", "update"), ("u2", "insert")}
     merged = C.apply_card_changes(old, changes)
     assert sorted(merged.collect()) == sorted(C.contact_cards(df).collect())
