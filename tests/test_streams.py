@@ -93,3 +93,31 @@ def test_brute_force_scan_keeps_after_the_horizon():
     rows = [(b"x", 0, 1, t0), (b"x", 0, 2, t0 + dt.timedelta(minutes=10)), (b"x", 0, 3, t0 + dt.timedelta(minutes=11)),
             (b"x", 0, 4, t0 + dt.timedelta(minutes=20))]
     assert _brute_force_horizon(rows, 600) == {(0, 1), (0, 3)}
+
+
+def test_a_failed_batch_is_retried_without_loss_or_repeats(spark, small_dir, scratch_dir):
+    topic = os.path.join(scratch_dir, "topic")
+    os.makedirs(topic)
+    _split_topic(small_dir, topic)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    failed = []
+
+    def fail_once(batch, batch_id, _):
+        # Fails the second batch after its archives were written, as a lost write would.
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("injected write failure")
+
+    try:
+        run_ingest(read_topic_stream(spark, topic, max_files_per_trigger=1), out, ck, extra=[fail_once])
+        raise AssertionError("the injected failure must stop the query")
+    except Exception as exc:
+        assert "injected write failure" in str(exc)
+    run_ingest(read_topic_stream(spark, topic, max_files_per_trigger=1), out, ck, extra=[fail_once])
+    got = spark.read.parquet(f"{out}/ingested").select("partition", "offset")
+    want = M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet")).select("partition", "offset")
+    assert got.count() == got.distinct().count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    lines = spark.read.text(f"{out}/main").count()
+    assert lines == M.archive_lines(M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet"))
+                                    .select(F.col("value").cast("string").alias("value"))).count()
