@@ -111,3 +111,13 @@ def test_approximate_daily_counts_stay_within_five_percent(spark, small_dir):
         F.countDistinct("value").alias("exact"))
     for r in est.join(exact, "day").collect():
         assert abs(r.est - r.exact) <= 0.05 * r.exact
+
+
+def test_dedup_is_idempotent_and_special_is_a_subset(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/txn_messages.parquet")
+    once = M.dedup(df)
+    assert once.exceptAll(M.dedup(once)).count() == 0 and M.dedup(once).count() == once.count()
+    firsts = M.first_occurrences(df, with_special=True)
+    special = M.special_archive(firsts).select("partition", "offset")
+    assert special.exceptAll(once.select("partition", "offset")).count() == 0
+    assert once.count() == df.where("value is not null").select("value").distinct().count()
