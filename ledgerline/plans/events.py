@@ -142,8 +142,8 @@ def events_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements of what the event queries return, over views named like the tables.  The event load is
 # restated with DuckDB's JSON functions: envelope checks, last value per repeated key, the sa rename, quote
-# deletion, the catalog checks and the typed projection.  (Maps of field text are left out: DuckDB re-prints
-# unquoted numbers, so only typed values and counts are compared.)
+# deletion, the catalog checks and the typed projection.  DuckDB re-prints numbers, so a number's text is
+# taken from the body as written.
 EVENT_LOAD_CTE = r"""
 WITH m AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS rn
            FROM txn_messages WHERE value IS NOT NULL),
@@ -162,7 +162,11 @@ r AS (SELECT *, CASE WHEN NOT ok OR vt <> 'OBJECT' THEN 'bad_json'
                      WHEN len(list_filter(json_keys(body), lambda x: NOT regexp_full_match(x, '[A-Za-z0-9_]+'))) > 0
                        THEN 'bad_key' END AS reason FROM b),
 e AS (SELECT r.p, r.o, r.et, j.key, j.id,
-             CASE WHEN j.type = 'NULL' THEN NULL WHEN j.type = 'VARCHAR' THEN j.value->>'$' ELSE j.value::VARCHAR END AS val
+             CASE WHEN j.type = 'NULL' THEN NULL WHEN j.type = 'VARCHAR' THEN j.value->>'$'
+                  WHEN j.type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+                    THEN coalesce(regexp_extract_all(CASE WHEN r.bt = 'VARCHAR' THEN r.body ELSE r.v END, '"' || j.key || '"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)[-1],
+                                  j.value::VARCHAR)
+                  ELSE j.value::VARCHAR END AS val
       FROM r, json_each(r.body) AS j WHERE r.reason IS NULL),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY p, o, key ORDER BY id DESC) AS last FROM e) WHERE last = 1),
 s AS (SELECT *, bool_or(key = 'tran_date_date') OVER (PARTITION BY p, o) AS has_old FROM l),
@@ -238,3 +242,46 @@ WHERE fv.val IS NOT NULL AND fv.val NOT IN (SELECT uid FROM pri_cust_base_info W
 SHOP_DAILY_TOTALS_SQL = "WITH shop AS (" + LOAD_SHOP_DETAIL_SQL.replace("\n", " ") + """)
 SELECT tran_date, shop_code, count(*)::BIGINT AS n_txn, sum(tran_amt)::DECIMAL(38,2) AS total_amt,
        count(DISTINCT uid)::BIGINT AS n_customers FROM shop GROUP BY tran_date, shop_code"""
+
+EVENT_FIELD_PROFILE_SQL = EVENT_LOAD_CTE + """
+SELECT et AS event_type, key AS field, count(*)::BIGINT AS n_events, count(*) FILTER (WHERE val IS NULL)::BIGINT AS n_null,
+       max(length(val))::INTEGER AS max_len
+FROM l GROUP BY et, key"""
+
+_FIELDS_CTE = EVENT_LOAD_CTE.rstrip() + r""",
+acc AS (SELECT p, o, et FROM r WHERE reason IS NULL),
+raw AS (SELECT acc.p, acc.o, map_from_entries(list(struct_pack(key := l.key, value := l.val) ORDER BY l.key)) AS fields
+        FROM acc JOIN l ON l.p = acc.p AND l.o = acc.o GROUP BY acc.p, acc.o),
+cl AS (SELECT c.p, c.o, c.et, map_from_entries(list(struct_pack(key := c.key, value := c.val) ORDER BY c.key)) AS fields
+       FROM c GROUP BY c.p, c.o, c.et)
+"""
+
+EVENT_BODY_FIELDS_SQL = EVENT_LOAD_CTE + """
+SELECT p AS partition, o AS offset, et AS event_type, key AS field, val AS value FROM l"""
+
+PARSE_EVENT_ENVELOPES_SQL = _FIELDS_CTE + """
+SELECT r.p AS partition, r.o AS offset,
+       CASE WHEN r.ok AND json_type(r.v, '$.eventDate') = 'VARCHAR' THEN r.v->>'$.eventDate' END AS event_date,
+       CASE WHEN r.tt = 'VARCHAR' THEN r.et END AS event_type, raw.fields, r.reason
+FROM r LEFT JOIN raw ON raw.p = r.p AND raw.o = r.o"""
+
+CLEAN_EVENT_VALUES_SQL = _FIELDS_CTE + "SELECT p AS partition, o AS offset, et AS event_type, fields FROM cl"
+
+RENAME_SA_FIELDS_SQL = _FIELDS_CTE.rstrip() + """,
+rn AS (SELECT s.p, s.o, CASE WHEN s.key = 'tran_date_date' THEN 'tran_date' ELSE s.key END AS key, s.val
+       FROM s WHERE s.et = 'sa' AND NOT (s.has_old AND s.key = 'tran_date'))
+SELECT p AS partition, o AS offset, map_from_entries(list(struct_pack(key := key, value := val) ORDER BY key)) AS fields
+FROM rn GROUP BY p, o"""
+
+LOAD_EVENTS_SQL = _FIELDS_CTE + """
+SELECT ld.p AS partition, ld.o AS offset, ld.et AS event_type, 'dm.dm_v_tr_' || ld.et || '_mx' AS target_table, cl.fields
+FROM loaded ld JOIN cl ON cl.p = ld.p AND cl.o = ld.o"""
+
+EXPORT_LOAD_SCRIPT_SQL = EVENT_LOAD_CTE.rstrip() + r""",
+st AS (SELECT p, o, et, string_agg(key, ',' ORDER BY key) AS keys,
+              string_agg(CASE WHEN val IS NULL THEN 'NULL' ELSE '''' || replace(val, '\', '\\') || '''' END, ','
+                         ORDER BY key) AS vals
+       FROM c GROUP BY p, o, et)
+SELECT p AS partition, o AS offset, 'dm.dm_v_tr_' || et || '_mx' AS target_table,
+       'INSERT INTO dm.dm_v_tr_' || et || '_mx (' || keys || ') VALUES(' || vals || ')' AS statement
+FROM st"""

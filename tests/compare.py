@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import decimal
 import glob
 import os
@@ -58,6 +59,7 @@ def assert_same(df, con, sql: str, columns: list[str] | None = None):
     if columns is not None:
         assert df.columns == columns, df.columns
     if got != want:
-        extra = [r for r in got if r not in want][:5]
-        missing = [r for r in want if r not in got][:5]
+        have, need = Counter(got), Counter(want)
+        extra = list((have - need).elements())[:5]
+        missing = list((need - have).elements())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)}; extra {extra}; missing {missing}")
