@@ -49,11 +49,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     shared_dir(nodes.sparkSession)  # makes sure checkpoints have a home
     current = _canonical(edges).checkpoint()
+    size = current.count()
     for _ in range(MAX_ROUNDS):
         nxt = _small_star(_large_star(current)).checkpoint()
-        if nxt.subtract(current).isEmpty() and current.subtract(nxt).isEmpty():
+        nxt_size = nxt.count()
+        # Both are sets of distinct edges: equal sizes and one inclusion mean equal sets.
+        if nxt_size == size and nxt.subtract(current).isEmpty():
             break
-        current = nxt
+        current, size = nxt, nxt_size
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     star = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
