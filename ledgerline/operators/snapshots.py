@@ -8,8 +8,6 @@ end up sorted inside one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,7 +119,3 @@ def snapshot_changes(df: DataFrame, new_dt, old_dt, key: str = "acct_no", amount
               .when(~F.col("old_bal").eqNullSafe(F.col("new_bal")), F.lit("changed")))
     return (per_key.select(key, owner, change.alias("change"), "old_bal", "new_bal")
             .where(F.col("change").isNotNull()))
-
-
-def any_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions, F.lit(False))
