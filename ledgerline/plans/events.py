@@ -76,7 +76,7 @@ def _detail(event_type: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
         _, checked, catalog = _checked(spark, data_dir)
         return EV.typed_rows(EV.loaded_events(checked), catalog, event_type)
-    query.__name__ = f"load_{event_type}_detail"
+    query.__name__ = query.__qualname__ = f"load_{event_type}_detail"
     query.__doc__ = f"Typed rows of detail table dm.dm_v_tr_{event_type}_mx."
     return query
 

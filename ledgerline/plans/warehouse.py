@@ -18,20 +18,20 @@ def _table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return strip_table_prefix(read_parquet_table(spark, data_dir, table), table)
 
 
-def _replicate(table: str):
+def _replicate(table: str, name: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
         return S.distinct_rows(_table(spark, data_dir, table))
-    query.__name__ = f"replicate_{table}"
+    query.__name__ = query.__qualname__ = name
     query.__doc__ = f"Distinct rows of {table}, as the batch sync writes them."
     return query
 
 
-replicate_base_info = _replicate("pri_cust_base_info")
-replicate_asset_accounts = _replicate("pri_cust_asset_acct_info")
-replicate_liab_accounts = _replicate("pri_cust_liab_acct_info")
-replicate_card_accounts = _replicate("dm_v_as_djk_info")
-replicate_card_installments = _replicate("dm_v_as_djkfq_info")
-replicate_star_info = _replicate("pri_star_info")
+replicate_base_info = _replicate("pri_cust_base_info", "replicate_base_info")
+replicate_asset_accounts = _replicate("pri_cust_asset_acct_info", "replicate_asset_accounts")
+replicate_liab_accounts = _replicate("pri_cust_liab_acct_info", "replicate_liab_accounts")
+replicate_card_accounts = _replicate("dm_v_as_djk_info", "replicate_card_accounts")
+replicate_card_installments = _replicate("dm_v_as_djkfq_info", "replicate_card_installments")
+replicate_star_info = _replicate("pri_star_info", "replicate_star_info")
 
 
 def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
