@@ -47,6 +47,7 @@ def test_distinct_is_idempotent(spark):
 
 
 def test_changes_applied_to_old_cards_give_new_cards(spark):
+    # Made-up records: one changes after the cutoff, one is new, one has no time at all.
     rows = [("u1", "TEL", "1", "2026-01-05 00:00:00"), ("u1", "TEL", "2", "2026-02-05 00:00:00"),
             ("u2", "HOME", "a", "2026-02-05 00:00:00"), ("u3", "MOB", "3", None)]
     df = spark.createDataFrame(rows, "uid string, con_type string, contact string, t string") \
