@@ -11,6 +11,7 @@ import sys
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import types as T
@@ -52,13 +53,12 @@ def horizon_decider(horizon_us: int):
             return
         if state.exists:
             last_kept, pending = state.get
-            pending = list(pending or [])
+            pending = [tuple(x) for x in (pending or [])]
         else:
             last_kept, pending = None, []
         for chunk in chunks:
-            for ts, p, o in zip(chunk["ts_us"].tolist(), chunk["partition"].tolist(), chunk["offset"].tolist()):
-                pending.append((int(ts), int(p), int(o)))
-        pending = sorted({(int(t), int(p), int(o)) for t, p, o in pending})
+            pending.extend(zip(chunk["ts_us"].tolist(), chunk["partition"].tolist(), chunk["offset"].tolist()))
+        pending = sorted(set(pending))
         decisions = []
         running = last_kept
         for ts, p, o in pending:
@@ -67,8 +67,9 @@ def horizon_decider(horizon_us: int):
                 running = ts
             decisions.append((p, o, ts, kept))
         if decisions:
-            yield pd.DataFrame(decisions, columns=["partition", "offset", "ts_us", "kept"]).astype(
-                {"partition": "int32", "offset": "int64", "ts_us": "int64", "kept": bool})
+            ps, os_, ts_, ks = zip(*decisions)
+            yield pd.DataFrame({"partition": np.array(ps, dtype=np.int32), "offset": np.array(os_, dtype=np.int64),
+                                "ts_us": np.array(ts_, dtype=np.int64), "kept": np.array(ks, dtype=bool)})
         _finish(state, last_kept, pending, watermark_us, horizon_us, decisions)
 
     return decide
