@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import utf8_text
 from ledgerline.operators import events as EV
 from ledgerline.operators import messages as M
 from ledgerline.sources.warehouse import read_parquet_table
@@ -134,12 +133,6 @@ def approx_tran_amt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                            for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def events_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event lines as text, as an archive holds them (used by the load job's tests)."""
-    return M.dedup(read_parquet_table(spark, data_dir, "txn_messages")).select(
-        "partition", "offset", utf8_text(F.col("value")).alias("value"))
-
-
 # DuckDB statements of what the event queries return, over views named like the tables.  The event load is
 # restated with DuckDB's JSON functions: envelope checks, last value per repeated key, the sa rename, quote
 # deletion, the catalog checks and the typed projection.  DuckDB re-prints numbers, so a number's text is
