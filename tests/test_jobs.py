@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import contacts as C
 from ledgerline.operators import messages as M
 from ledgerline.plans import contacts, jobs
@@ -85,3 +87,28 @@ def test_export_script_writes_one_line_per_statement(spark, small_dir, scratch_d
     jobs.export_load_script_job(spark, firsts, path)
     lines = read_lines(spark, path)
     assert lines.count() == events.export_load_script(spark, small_dir).count()
+
+
+def test_write_latency_stamps_every_new_payload(spark, small_dir):
+    from ledgerline.plans import messages
+    stamped = messages.write_latency_per_message(spark, small_dir)
+    firsts = M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet"))
+    assert stamped.count() == firsts.count()
+    assert stamped.where("latency_ms is null or latency_ms < 0").count() == 0
+    per_kind = {r.is_special: r.n for r in stamped.groupBy("is_special").agg(
+        F.countDistinct("latency_ms").alias("n"))
+        .collect()}
+    assert all(n == 1 for n in per_kind.values())
+
+
+def test_event_load_job_puts_every_event_in_one_place(spark, small_dir, scratch_dir):
+    events = M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet")).select("partition", "offset", "value")
+    catalog = spark.read.parquet(f"{small_dir}/detail_columns.parquet")
+    target = os.path.join(scratch_dir, "detail")
+    jobs.load_events_job(spark, events, catalog, target)
+    tables = [d for d in os.listdir(target) if d.startswith("dm.")]
+    placed = spark.read.parquet(f"{target}/quarantine").select("partition", "offset")
+    for table in tables:
+        placed = placed.unionByName(spark.read.parquet(f"{target}/{table}").select("partition", "offset"))
+    assert sorted(tables) == sorted(f"dm.dm_v_tr_{t}_mx" for t in ("atm", "bill", "sa", "shop"))
+    assert placed.count() == events.count() == placed.distinct().count()
