@@ -112,3 +112,29 @@ def test_event_load_job_puts_every_event_in_one_place(spark, small_dir, scratch_
         placed = placed.unionByName(spark.read.parquet(f"{target}/{table}").select("partition", "offset"))
     assert sorted(tables) == sorted(f"dm.dm_v_tr_{t}_mx" for t in ("atm", "bill", "sa", "shop"))
     assert placed.count() == events.count() == placed.distinct().count()
+
+
+def test_card_change_merge_is_idempotent(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+    raw = spark.read.parquet(f"{small_dir}/pri_cust_contact_info.parquet")
+    cutoff = "2026-02-01T00:00:00Z"
+    old_rows = raw.where(F.coalesce(C.row_time(raw) < F.lit(cutoff).cast("timestamp"), F.lit(True)))
+    target = Store("parquet", scratch_dir)
+    C.conform_cards(C.contact_cards(old_rows)).write.parquet(target.table_path("pri_cust_contact_info"))
+    jobs.merge_contact_changes_job(spark, Store("parquet", small_dir), target, cutoff)
+    once = sorted(read_table(spark, target, "pri_cust_contact_info").collect())
+    assert once == sorted(contacts.consolidate_contacts(spark, small_dir).collect())
+    jobs.merge_contact_changes_job(spark, Store("parquet", small_dir), target, cutoff)
+    assert sorted(read_table(spark, target, "pri_cust_contact_info").collect()) == once
+
+
+def test_snapshot_upsert_job_is_idempotent(spark, small_dir, scratch_dir):
+    from ledgerline.operators import snapshots as S
+    df = spark.read.parquet(f"{small_dir}/pri_cust_asset_acct_info.parquet")
+    target = Store("parquet", scratch_dir)
+    for d in sorted(r.etl_dt for r in df.select("etl_dt").distinct().collect()):
+        snapshot = df.where(df.etl_dt == d)
+        jobs.upsert_snapshot_job(spark, snapshot, target, "pri_cust_asset_acct_info", "acct_no", "bal")
+        jobs.upsert_snapshot_job(spark, snapshot, target, "pri_cust_asset_acct_info", "acct_no", "bal")
+    got = sorted(read_table(spark, target, "pri_cust_asset_acct_info").collect(), key=repr)
+    assert got == sorted(S.latest_per_key(df, "acct_no", "bal").collect(), key=repr)
