@@ -153,8 +153,9 @@ _DECIMAL = re.compile(r"DECIMAL\((\d+),\s*(\d+)\)")
 def convert(text: Column, data_type: str) -> tuple[Column, Column]:
     """(typed value, convertible flag) for a text value; no trimming, exact formats only.
 
-    DATE from yyyy-MM-dd; INT/BIGINT from an optional '-' and digits within range; DECIMAL(p,s) from an
-    optional '-', digits and optionally '.' with 1..s digits; STRING unchanged.
+    DATE from yyyy-MM-dd; integer types from an optional '-' and digits within range; DECIMAL(p,s) from an
+    optional '-', digits and optionally '.' with 1..s digits; STRING unchanged.  Also DOUBLE/FLOAT (plain or
+    exponent notation), BOOLEAN ('true'/'false') and TIMESTAMP (yyyy-MM-dd HH:mm:ss, session zone).
     """
     t = data_type.upper()
     if t == "STRING":
@@ -162,9 +163,18 @@ def convert(text: Column, data_type: str) -> tuple[Column, Column]:
     if t == "DATE":
         typed = F.try_to_date(text, "yyyy-MM-dd")
         return typed, text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & typed.isNotNull()
-    if t in ("INT", "INTEGER", "BIGINT"):
-        typed = text.try_cast("bigint" if t == "BIGINT" else "int")
+    integers = {"TINYINT": "tinyint", "SMALLINT": "smallint", "INT": "int", "INTEGER": "int", "BIGINT": "bigint"}
+    if t in integers:
+        typed = text.try_cast(integers[t])
         return typed, text.rlike(r"\A-?[0-9]+\z") & typed.isNotNull()
+    if t in ("DOUBLE", "FLOAT", "REAL"):
+        typed = text.try_cast("float" if t == "FLOAT" else "double")
+        return typed, text.rlike(r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z") & typed.isNotNull()
+    if t == "BOOLEAN":
+        return (text == F.lit("true")), text.isin("true", "false")
+    if t == "TIMESTAMP":
+        typed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+        return typed, text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z") & typed.isNotNull()
     m = _DECIMAL.fullmatch(t)
     if m:
         precision, scale = int(m.group(1)), int(m.group(2))

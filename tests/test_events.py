@@ -125,3 +125,17 @@ def test_quantiles_respect_the_rank_error(spark, small_dir):
             low, high = math.floor((q - 0.01) * len(values)), math.ceil((q + 0.01) * len(values))
             # With repeated amounts the returned value covers the ranks under+1 .. at_most.
             assert at_most >= low and under <= high
+
+
+def test_conversions_accept_exact_formats_only(spark):
+    cases = [("DATE", "2024-02-29", True), ("DATE", "2024-2-29", False), ("DATE", " 2024-02-29", False),
+             ("INT", "-12", True), ("INT", "+12", False), ("INT", "2147483648", False), ("BIGINT", "2147483648", True),
+             ("DECIMAL(18,2)", "1.5", True), ("DECIMAL(18,2)", "1.", False), ("DECIMAL(18,2)", "1,12.50", False),
+             ("DOUBLE", "1e3", True), ("DOUBLE", "1e", False), ("BOOLEAN", "true", True), ("BOOLEAN", "True", False),
+             ("TIMESTAMP", "2024-01-05 10:00:00", True), ("TIMESTAMP", "2024-01-05T10:00:00", False),
+             ("STRING", " x ", True)]
+    df = spark.createDataFrame([(i, v) for i, (_, v, _) in enumerate(cases)], "i int, v string")
+    checks = [EV.convert(F.col("v"), t)[1].alias(f"c{i}") for i, (t, _, _) in enumerate(cases)]
+    row = df.select(*checks).collect()
+    got = [row[i][f"c{i}"] for i in range(len(cases))]
+    assert got == [ok for _, _, ok in cases]
