@@ -4,9 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import utf8_text
 from ledgerline.operators import contacts as C
 from ledgerline.operators import messages as M
-from ledgerline.plans import contacts, jobs
+from ledgerline.operators import snapshots as S
+from ledgerline.plans import contacts, events, jobs, messages
 from ledgerline.sources.archive import append_lines, read_lines
 from ledgerline.sources.warehouse import Store, read_table, strip_table_prefix
 
@@ -47,14 +49,11 @@ def test_archive_round_trip_matches_archive_lines(spark, small_dir, scratch_dir)
     path = os.path.join(scratch_dir, "archive")
     append_lines(firsts, path)
     back = sorted(r.line for r in read_lines(spark, path).collect())
-    from ledgerline.functions.columns import utf8_text
-    from pyspark.sql import functions as F
     want = sorted(r.line for r in M.archive_lines(firsts.select(utf8_text(F.col("value")).alias("value"))).collect())
     assert back == want
 
 
 def test_upsert_one_snapshot_at_a_time_equals_all_at_once(spark, small_dir):
-    from ledgerline.operators import snapshots as S
     df = spark.read.parquet(f"{small_dir}/pri_cust_asset_acct_info.parquet")
     dates = sorted(r.etl_dt for r in df.select("etl_dt").distinct().collect())
     current = df.limit(0)
@@ -70,7 +69,6 @@ def test_card_conform_drops_nothing_valid(spark, small_dir):
 
 
 def test_replay_publishes_every_archive_line(spark, small_dir, scratch_dir):
-    from ledgerline.plans import messages
     archive = os.path.join(scratch_dir, "special")
     append_lines(messages.special_archive(spark, small_dir), archive)
     topic = os.path.join(scratch_dir, "topic")
@@ -81,7 +79,6 @@ def test_replay_publishes_every_archive_line(spark, small_dir, scratch_dir):
 
 
 def test_export_script_writes_one_line_per_statement(spark, small_dir, scratch_dir):
-    from ledgerline.plans import events
     path = os.path.join(scratch_dir, "script")
     firsts = M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet"))
     jobs.export_load_script_job(spark, firsts, path)
@@ -90,7 +87,6 @@ def test_export_script_writes_one_line_per_statement(spark, small_dir, scratch_d
 
 
 def test_write_latency_stamps_every_new_payload(spark, small_dir):
-    from ledgerline.plans import messages
     stamped = messages.write_latency_per_message(spark, small_dir)
     firsts = M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet"))
     assert stamped.count() == firsts.count()
@@ -115,7 +111,6 @@ def test_event_load_job_puts_every_event_in_one_place(spark, small_dir, scratch_
 
 
 def test_card_change_merge_is_idempotent(spark, small_dir, scratch_dir):
-    from pyspark.sql import functions as F
     raw = spark.read.parquet(f"{small_dir}/pri_cust_contact_info.parquet")
     cutoff = "2026-02-01T00:00:00Z"
     old_rows = raw.where(F.coalesce(C.row_time(raw) < F.lit(cutoff).cast("timestamp"), F.lit(True)))
@@ -129,7 +124,6 @@ def test_card_change_merge_is_idempotent(spark, small_dir, scratch_dir):
 
 
 def test_snapshot_upsert_job_is_idempotent(spark, small_dir, scratch_dir):
-    from ledgerline.operators import snapshots as S
     df = spark.read.parquet(f"{small_dir}/pri_cust_asset_acct_info.parquet")
     target = Store("parquet", scratch_dir)
     for d in sorted(r.etl_dt for r in df.select("etl_dt").distinct().collect()):
