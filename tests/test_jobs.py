@@ -132,3 +132,15 @@ def test_snapshot_upsert_job_is_idempotent(spark, small_dir, scratch_dir):
         jobs.upsert_snapshot_job(spark, snapshot, target, "pri_cust_asset_acct_info", "acct_no", "bal")
     got = sorted(read_table(spark, target, "pri_cust_asset_acct_info").collect(), key=repr)
     assert got == sorted(S.latest_per_key(df, "acct_no", "bal").collect(), key=repr)
+
+
+def test_archive_stream_reads_every_line(spark, small_dir, scratch_dir):
+    from ledgerline.sources.archive import read_lines_stream
+    archive = os.path.join(scratch_dir, "archive")
+    append_lines(messages.special_archive(spark, small_dir), archive)
+    out, ck = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "ck")
+    query = (read_lines_stream(spark, archive, max_files_per_trigger=1).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start())
+    query.awaitTermination()
+    streamed = sorted(r.line for r in spark.read.parquet(out).collect())
+    assert streamed == sorted(r.line for r in read_lines(spark, archive).collect())
