@@ -144,3 +144,14 @@ def test_archive_stream_reads_every_line(spark, small_dir, scratch_dir):
     query.awaitTermination()
     streamed = sorted(r.line for r in spark.read.parquet(out).collect())
     assert streamed == sorted(r.line for r in read_lines(spark, archive).collect())
+
+
+def test_jdbc_reads_in_parallel_ranges(spark, small_dir):
+    from ledgerline.sources.warehouse import append_table
+    url = f"jdbc:derby:memory:ranges{os.getpid()};create=true"
+    store = Store("jdbc", url, DERBY)
+    stars = spark.read.parquet(f"{small_dir}/pri_star_info.parquet").select("star_level", "uid")
+    append_table(stars, store, "stars", mode="overwrite")
+    parallel = read_table(spark, store, "stars", partition_column="star_level", bounds=(-1, 10), num_partitions=4)
+    assert parallel.rdd.getNumPartitions() == 4
+    assert sorted(parallel.collect()) == sorted(stars.collect())
