@@ -121,3 +121,13 @@ def test_dedup_is_idempotent_and_special_is_a_subset(spark, odd_dir):
     special = M.special_archive(firsts).select("partition", "offset")
     assert special.exceptAll(once.select("partition", "offset")).count() == 0
     assert once.count() == df.where("value is not null").select("value").distinct().count()
+
+
+def test_active_customer_estimates_stay_within_five_percent(spark, small_dir):
+    from ledgerline.plans.messages import approx_active_customers_by_day
+    from ledgerline.functions.columns import utc_day, utf8_text
+    df = spark.read.parquet(f"{small_dir}/txn_messages.parquet").where("key is not null")
+    exact = df.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
+        F.countDistinct(utf8_text(F.col("key"))).alias("exact"))
+    rows = approx_active_customers_by_day(spark, small_dir).join(exact, "day").collect()
+    assert rows and all(abs(r.est_customers - r.exact) <= 0.05 * r.exact for r in rows)
