@@ -149,6 +149,13 @@ def group_routing_counts(firsts: DataFrame) -> DataFrame:
             .groupBy("group_value").agg(F.count(F.lit(1)).cast("bigint").alias("n_first")))
 
 
+def with_latency(firsts: DataFrame, main_ms: int, special_ms: int) -> DataFrame:
+    """Stamp new payloads with the wall-clock milliseconds of their archive write: the main archive's for
+    ordinary payloads; for special ones the special archive's write time replaces it."""
+    measured = F.when(F.col("is_special"), F.lit(special_ms)).otherwise(F.lit(main_ms))
+    return firsts.withColumn("latency_ms", measured.cast("bigint"))
+
+
 def latency_summary(firsts: DataFrame, latency: str = "latency_ms") -> DataFrame:
     """n, total, integer average, max and min of the latency column; n is 0 and the rest NULL when empty."""
     stats = firsts.agg(F.count(F.lit(1)).cast("bigint").alias("n"),

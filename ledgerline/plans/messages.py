@@ -124,10 +124,8 @@ def write_latency_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
         t1 = time.perf_counter()
         append_lines(firsts.where(F.col("is_special")), f"{folder}/special")
         t2 = time.perf_counter()
-        main_ms, special_ms = int((t1 - t0) * 1000), int((t2 - t1) * 1000)
-        result = firsts.select("partition", "offset", "is_special",
-                               F.when(F.col("is_special"), F.lit(special_ms)).otherwise(F.lit(main_ms))
-                               .cast("bigint").alias("latency_ms"))
+        result = M.with_latency(firsts, int((t1 - t0) * 1000), int((t2 - t1) * 1000)).select(
+            "partition", "offset", "is_special", "latency_ms")
         # A reliable checkpoint in the shared folder keeps the measured figures fixed once the cache is gone.
         return result.checkpoint(eager=True)
     finally:
