@@ -131,3 +131,9 @@ def test_active_customer_estimates_stay_within_five_percent(spark, small_dir):
         F.countDistinct(utf8_text(F.col("key"))).alias("exact"))
     rows = approx_active_customers_by_day(spark, small_dir).join(exact, "day").collect()
     assert rows and all(abs(r.est_customers - r.exact) <= 0.05 * r.exact for r in rows)
+
+
+def test_special_payloads_take_the_second_write_time(spark):
+    firsts = spark.createDataFrame([(0, False), (1, True)], "offset long, is_special boolean")
+    got = {r.offset: r.latency_ms for r in M.with_latency(firsts, main_ms=7, special_ms=3).collect()}
+    assert got == {0: 7, 1: 3}
