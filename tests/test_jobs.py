@@ -155,3 +155,11 @@ def test_jdbc_reads_in_parallel_ranges(spark, small_dir):
     parallel = read_table(spark, store, "stars", partition_column="star_level", bounds=(-1, 10), num_partitions=4)
     assert parallel.rdd.getNumPartitions() == 4
     assert sorted(parallel.collect()) == sorted(stars.collect())
+
+
+def test_replicate_command_line_copies_the_chosen_tables(spark, small_dir, scratch_dir):
+    jobs.main(["replicate", "--source", f"parquet:{small_dir}", "--target", f"parquet:{scratch_dir}",
+               "--mode", "overwrite", "--tables", "pri_star_info,pri_cust_base_info"])
+    assert sorted(os.listdir(scratch_dir)) == ["pri_cust_base_info.parquet", "pri_star_info.parquet"]
+    assert spark.read.parquet(f"{scratch_dir}/pri_star_info.parquet").count() == \
+        spark.read.parquet(f"{small_dir}/pri_star_info.parquet").distinct().count()
