@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import slices, split_words
 
-#: Lengths of the character n-grams, marks at both word ends included, and the number of vectors they hash to.
+#: Lengths of the character n-grams, marks at both word ends included.  They hash to 2**BUCKET_BITS vectors.
 GRAMS = (3, 4, 5, 6)
-BUCKETS = 1 << 18
+BUCKET_BITS = 18
 DIMENSIONS = 8
 
 #: Words in a passage.
 PASSAGE = 4
 
+#: Distinct words whose n-grams are listed at a time.
+WORDS_AT_ONCE = 50_000
+
 #: The fit uses at most this many labelled texts of each class, those with the smallest hashed ids, and of these
 #: only texts of up to ``TRAINING_BYTES``.
 TRAINING_TEXTS = 2_000
@@ -38,7 +41,13 @@ RATE = 0.5
 
 
 def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the character n-grams of each word, and where each word's begin.  A-Z are lower-cased."""
+    """Buckets of the character n-grams of each word, and where each word's begin.  Letters are lower-cased."""
+    parts = [_subwords(words.slice(i, WORDS_AT_ONCE)) for i in range(0, len(words), WORDS_AT_ONCE)]
+    counts = np.concatenate([[0], *(c for _, c in parts)]).astype(np.int64)
+    return np.concatenate([np.zeros(0, np.int32), *(b for b, _ in parts)]), np.cumsum(counts)
+
+
+def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     marked = pc.binary_join_element_wise("<", pc.utf8_lower(words), ">", "")
     lengths = pc.utf8_length(marked).to_numpy(zero_copy_only=False).astype(np.int64)
     letters = np.frombuffer("".join(marked.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -50,11 +59,11 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes[:len(letters) - k] = hashes[:len(letters) - k] * np.uint64(0x100000001B3) + letters[k:] + np.uint64(1)
         if k + 1 in GRAMS:
             fits = at + k < ends
-            found.append(((hashes[fits] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 18)).astype(np.int64))
+            found.append(((hashes[fits] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
             of_word.append(own[fits])
     of_word = np.concatenate(of_word)
     order = np.argsort(of_word, kind="stable")
-    return np.concatenate(found)[order], np.concatenate([[0], np.cumsum(np.bincount(of_word, minlength=len(words)))])
+    return np.concatenate(found)[order], np.bincount(of_word, minlength=len(words))
 
 
 def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,9 +92,8 @@ class ToxicityModel:
 
         ``codes`` are the words as numbers of distinct words, whose n-grams ``subwords`` gives.
         """
-        share = self.vectors @ (self.weights[1] - self.weights[0])
-        counts = np.diff(at)
-        sums = np.bincount(np.repeat(np.arange(len(counts)), counts), share[buckets], len(counts))
+        share = (self.vectors @ (self.weights[1] - self.weights[0])).astype(np.float32)
+        counts, sums = np.diff(at), _sums(share[buckets], at[:-1])  # a marked word has at least one n-gram
         mean = _sums(sums[codes], begins) / np.maximum(_sums(counts[codes], begins), 1)
         return mean + self.biases[1] - self.biases[0]
 
@@ -104,7 +112,7 @@ class ToxicityModel:
 def train_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Train on texts labelled 0 or 1.  Without texts of both classes, no text counts as toxic."""
     random = np.random.default_rng(seed)
-    vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
+    vectors = random.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS))
     weights, biases = np.stack([-np.ones(DIMENSIONS), np.ones(DIMENSIONS)]) * 0.3, np.array([3.0, -3.0])
     model = ToxicityModel(vectors, weights, biases)
     offsets, words = split_words(texts)
@@ -115,7 +123,7 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Toxici
     codes = coded.indices.to_numpy()
     buckets, at = subwords(coded.dictionary)
     stops = np.minimum(begins + PASSAGE, offsets[1:][text_of])
-    moment_v, moment_w = np.full(BUCKETS, 1e-8), 1e-8
+    moment_v, moment_w = np.full(1 << BUCKET_BITS, 1e-8), 1e-8
     for turn in range(ROUNDS):
         margins = model.margins(codes, buckets, at, begins)
         order = np.lexsort((-margins, text_of))
