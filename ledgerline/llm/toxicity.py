@@ -36,6 +36,10 @@ WORDS_AT_ONCE = 50_000
 TRAINING_TEXTS = 2_000
 TRAINING_BYTES = 20_000
 
+#: Passages in a training step at most, and steps in a round at least.
+BATCH = 256
+STEPS = 40
+
 ROUNDS = 14
 RATE = 0.5
 
@@ -56,7 +60,8 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, own = np.zeros(len(letters), np.uint64), np.repeat(np.arange(len(lengths)), lengths)
     found, of_word = [], []
     for k in range(max(GRAMS)):
-        hashes[:len(letters) - k] = hashes[:len(letters) - k] * np.uint64(0x100000001B3) + letters[k:] + np.uint64(1)
+        left = max(len(letters) - k, 0)
+        hashes[:left] = hashes[:left] * np.uint64(0x100000001B3) + letters[k:] + np.uint64(1)
         if k + 1 in GRAMS:
             fits = at + k < ends
             found.append(((hashes[fits] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
@@ -133,7 +138,7 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Toxici
         # The first model knows nothing, so the first round takes any passages of toxic texts.
         chosen = order[np.where(toxic, (rank < 1) | (draw < (0.2 if turn == 0 else 0)), (rank < 4) | (draw < 0.05))]
         random.shuffle(chosen)
-        for some in np.array_split(chosen, max(1, len(chosen) // 256)):
+        for some in np.array_split(chosen, max(-(-len(chosen) // BATCH), min(STEPS, len(chosen)))):
             own = np.concatenate([codes[a:b] for a, b in zip(begins[some], stops[some])])
             n_words = stops[some] - begins[some]
             counts = at[own + 1] - at[own]
