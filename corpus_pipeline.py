@@ -12,16 +12,14 @@ from ledgerline.llm import queries as q
 from ledgerline.llm.decontaminate import drop_contaminated
 from ledgerline.llm.near_duplicates import drop_near_duplicates
 from ledgerline.llm.passages import remove_repeated
-from ledgerline.llm.quality import score_quality
+from ledgerline.llm.quality import keep_good_texts
 from ledgerline.llm.subwords import encode_texts
 from ledgerline.session import run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    model = q.quality_model(docs, q.table(spark, data_dir, "labels"))
-    rows = docs.select("text", F.struct("*").alias("row"))
-    return score_quality(rows, model).where("score >= 0.5").select("row.*")
+    return keep_good_texts(docs, q.quality_model(docs, q.table(spark, data_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

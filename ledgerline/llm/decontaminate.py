@@ -8,7 +8,7 @@ space); hits are mapped back to character positions of the original text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -101,6 +101,16 @@ def _scanned(docs: DataFrame, items: tuple, width: int) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
+def _parts(benchmark: DataFrame, item_column: str) -> Iterator[tuple[tuple[str, str], ...]]:
+    """The benchmark's (id, text) pairs, in parts that are small enough for one automaton."""
+    items = benchmark.select(F.col(item_column).cast("string").alias("id"), "text").dropna()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // AUTOMATON_BYTES
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
+        yield tuple(sorted((r["id"], r["text"]) for r in own))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int, item_column: str = "item_id") -> DataFrame:
     """``docs`` with the benchmark passages found in ``text``.
 
@@ -109,19 +119,24 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int, item_colum
     character ranges; ``items``, the ids (as text) of items with occurring windows.  A null text has no words, an
     item without an id or without words is not searched for, and an empty benchmark finds nothing.
     """
-    items = benchmark.select(F.col(item_column).cast("string").alias("id"), "text").dropna()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // AUTOMATON_BYTES
     found = docs.withColumns({
         "n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"),
         "hits": F.array().cast("array<struct<start:int,end:int>>"), "items": F.array().cast("array<string>")})
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        found = _scanned(found, tuple(sorted((r["id"], r["text"]) for r in own)), width)
+    for items in _parts(benchmark, item_column):
+        found = _scanned(found, items, width)
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int, item_column: str = "item_id") -> DataFrame:
     """The rows of ``docs`` whose text holds no window of the benchmark."""
-    rows = docs.select("text", F.struct("*").alias("row"))
-    return benchmark_hits(rows, benchmark, width).where("n_hit = 0").select("row.*")
+    def clean(items: tuple) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = _automaton(items, width)
+            for batch in batches:
+                keep = [not scan(text.as_py(), automaton)[2] for text in batch["text"]]
+                yield batch.filter(pa.array(keep, pa.bool_()))
+        return run
+
+    for items in _parts(benchmark, item_column):
+        docs = docs.mapInArrow(clean(items), docs.schema)
+    return docs

@@ -158,3 +158,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 yield piece.set_column(piece.num_columns - 1, "score", pa.array(model.scores(piece["text"])))
 
     return rows.mapInArrow(run, rows.schema)
+
+
+def keep_good_texts(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text"):
+                yield piece.filter(pa.array(model.scores(piece["text"]) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
