@@ -34,6 +34,10 @@ MOST_BITS = 4
 LONG_LIST = 20_000
 
 
+#: Text hashed at a time; the bits of its shingle hashes take about fifty times its size.
+HASHED_BYTES = 1 << 20
+
+
 def _triples() -> list[tuple[int, int, int]]:
     """Twenty triples of the eight byte positions; every four positions contain at least one of them."""
     groups = [(0, 1, 2), (3, 4, 5), (6, 7)]
@@ -60,7 +64,7 @@ def _fingerprints(words: pa.Array, offsets: np.ndarray, shingle: int) -> np.ndar
     held = np.flatnonzero(n)
     if len(held):
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, begins[held], axis=0, dtype=np.int64)
+        ones = np.add.reduceat(bits, begins[held], axis=0, dtype=np.int32)
         prints[held] = np.packbits(2 * ones > n[held, None], axis=1).view(np.uint64).ravel()
     return prints
 
@@ -75,7 +79,7 @@ def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id") -> Da
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", HASHED_BYTES):
                 offsets, words = split_words(pc.ascii_lower(pc.fill_null(piece["text"], "")))
                 prints = _fingerprints(words, offsets, shingle)
                 yield pa.RecordBatch.from_arrays([piece["id"], pa.array(prints.view(np.int64))], ["id", "fingerprint"])

@@ -30,6 +30,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # the workers of an executor share its memory
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
