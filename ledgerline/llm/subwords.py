@@ -27,10 +27,7 @@ from ledgerline.llm.words import slices
 MARK = "▁"
 
 #: Most distinct words whose pieces a task remembers between slices of text.
-WORDS_KEPT = 120_000
-
-#: Text encoded at a time; its words and ids are Python objects, which take many times its size.
-ENCODED_BYTES = 1 << 20
+WORDS_KEPT = 100_000
 
 _ABSENT = object()
 
@@ -58,7 +55,7 @@ class Vocabulary:
         # A line break that no piece contains also ends a word, which leaves fewer distinct words.
         line = "" if any("\n" in n for n in self.ids) else "\n"
         self.words = re.compile(f"{line or '(?!)'}|{MARK}*[^{MARK}{line}]+|{MARK}+")
-        self.fits = lru_cache(1 << 17)(self._fits)
+        self.fits = lru_cache(1 << 16)(self._fits)
         self._piece_ids = lru_cache(1 << 16)(self._spelt)
 
     @cache
@@ -180,7 +177,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, known = _vocabulary(model), {}
         for batch in batches:
-            for piece in slices(batch, "text", ENCODED_BYTES):
+            for piece in slices(batch, "text"):
                 texts = piece["text"].to_pylist()
                 if len(known) > WORDS_KEPT:
                     known.clear()

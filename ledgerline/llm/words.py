@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import shared_dir
 
-#: Text worked on at a time inside a task.  A longer text is still taken whole, on its own.
-SLICE_BYTES = 4 << 20
+#: Text worked on at a time inside a task; its words, hashes and their bits take many times its size.  A longer text is
+#: still taken whole, on its own.
+SLICE_BYTES = 1 << 20
 
 #: Largest measured size of a table that is sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
