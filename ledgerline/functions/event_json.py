@@ -32,6 +32,7 @@ from pyspark import cloudpickle
 from pyspark.sql import types as T
 
 #: Allowed event types and body keys: they become table and column names.
+_SURROGATES = re.compile(r"[\ud800-\udfff]")
 NAME_PATTERN = re.compile(r"[A-Za-z0-9_]+")
 
 # Ship this module's functions to the Python workers by value, so executors need no installed copy.
@@ -99,7 +100,7 @@ def _clean(text: str | None) -> str | None:
         text.encode("utf-8")
         return text
     except UnicodeEncodeError:
-        return text.encode("utf-8", "replace").decode("utf-8")
+        return _SURROGATES.sub("\ufffd", text)
 
 
 def parse_event(raw: bytes | None) -> tuple[str | None, str | None, list | None, str | None]:

@@ -75,7 +75,7 @@ def dedup(messages: DataFrame) -> DataFrame:
     map task forwards at most one copy per payload, so a payload with very many copies costs one row per
     task in the exchange.
     """
-    first = Window.partitionBy("value").orderBy("partition", "offset")
+    first = Window.partitionBy(F.sha2("value", 256)).orderBy("partition", "offset")
     return (non_null(messages).withColumn("_copy_no", F.row_number().over(first))
             .where(F.col("_copy_no") == 1).select(*messages.columns))
 
@@ -83,17 +83,17 @@ def dedup(messages: DataFrame) -> DataFrame:
 def copy_ranks(messages: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """Every non-NULL message with its 1-based rank among the copies of its value and the first copy.
 
-    Ranks are computed inside (value, partition, offset chunk) groups and shifted by the number of copies
+    Payloads travel as their SHA-256.  Ranks are computed inside (payload, partition, offset chunk) groups and shifted by the number of copies
     in earlier chunks, which a window over the per-chunk counts supplies.
     """
-    rows = non_null(messages).select("value", "partition", "offset",
+    rows = non_null(messages).select(F.sha2("value", 256).alias("payload"), "partition", "offset",
                                      F.floor(F.col("offset") / F.lit(chunk_offsets)).alias("chunk"))
-    keys = ["value", "partition", "chunk"]
+    keys = ["payload", "partition", "chunk"]
     local = rows.withColumn("local_no", F.row_number().over(Window.partitionBy(*keys).orderBy("offset")))
     per_chunk = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("offset").alias("chunk_first"))
-    earlier = Window.partitionBy("value").orderBy("partition", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("payload").orderBy("partition", "chunk").rowsBetween(Window.unboundedPreceding, -1)
     per_chunk = per_chunk.select(*keys, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
-                                 F.min(F.struct("partition", "chunk_first")).over(Window.partitionBy("value"))
+                                 F.min(F.struct("partition", "chunk_first")).over(Window.partitionBy("payload"))
                                  .alias("_first"))
     copy_no = (F.col("n_before") + F.col("local_no")).cast("bigint")
     return local.join(per_chunk, keys).select(

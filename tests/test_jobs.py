@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import utf8_text
@@ -101,7 +103,7 @@ def test_event_load_job_puts_every_event_in_one_place(spark, small_dir, scratch_
     events = M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet")).select("partition", "offset", "value")
     catalog = spark.read.parquet(f"{small_dir}/detail_columns.parquet")
     target = os.path.join(scratch_dir, "detail")
-    jobs.load_events_job(spark, events, catalog, target)
+    jobs.load_events_job(spark, events, catalog, target, load_id="all")
     tables = [d for d in os.listdir(target) if d.startswith("dm.")]
     placed = spark.read.parquet(f"{target}/quarantine").select("partition", "offset")
     for table in tables:
@@ -163,3 +165,43 @@ def test_replicate_command_line_copies_the_chosen_tables(spark, small_dir, scrat
     assert sorted(os.listdir(scratch_dir)) == ["pri_cust_base_info.parquet", "pri_star_info.parquet"]
     assert spark.read.parquet(f"{scratch_dir}/pri_star_info.parquet").count() == \
         spark.read.parquet(f"{small_dir}/pri_star_info.parquet").distinct().count()
+
+
+def test_event_loads_add_up_and_a_repeated_load_replaces_itself(spark, small_dir, scratch_dir):
+    events = M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet")).select("partition", "offset", "value")
+    catalog = spark.read.parquet(f"{small_dir}/detail_columns.parquet")
+    for day, own in (("day-1", events.where("offset % 2 = 0")), ("day-2", events.where("offset % 2 = 1")),
+                     ("day-2", events.where("offset % 2 = 1"))):
+        jobs.load_events_job(spark, own, catalog, scratch_dir, load_id=day)
+    placed = [r for table in os.listdir(scratch_dir)
+              for r in spark.read.parquet(f"{scratch_dir}/{table}").select("partition", "offset").collect()]
+    assert sorted(placed) == sorted(events.select("partition", "offset").collect())
+
+
+def test_contacts_command_line_writes_the_quarantine(spark, small_dir, scratch_dir):
+    raw = spark.read.parquet(f"{small_dir}/pri_cust_contact_info.parquet")
+    lost = raw.limit(3).withColumn("uid", F.lit(None).cast("string"))  # made up for the test
+    raw.where("uid is not null").unionByName(lost).write.parquet(f"{scratch_dir}/in/pri_cust_contact_info.parquet")
+    jobs.main(["contacts", "--source", f"parquet:{scratch_dir}/in", "--target", f"parquet:{scratch_dir}/out"])
+    assert spark.read.parquet(f"{scratch_dir}/out/pri_cust_contact_info_rejects.parquet").count() == 3
+
+
+def test_replay_command_line_names_the_topic(spark, scratch_dir):
+    spark.createDataFrame([("a",), ("b",)], "value string").write.text(f"{scratch_dir}/archive")
+    jobs.main(["replay", "--archive", f"{scratch_dir}/archive", "--target", f"{scratch_dir}/topic", "--topic", "again"])
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/topic").selectExpr(
+        "topic", "cast(value as string)").collect()} == {("again", "a"), ("again", "b")}
+
+
+def test_an_unreadable_target_stops_the_upsert(spark, small_dir, scratch_dir):
+    """An interrupted overwrite leaves an empty folder; taking it for a new table would lose all older rows."""
+    os.makedirs(f"{scratch_dir}/pri_cust_asset_acct_info.parquet/_temporary")
+    snapshot = spark.read.parquet(f"{small_dir}/pri_cust_asset_acct_info.parquet")
+    with pytest.raises(AnalysisException):
+        jobs.upsert_snapshot_job(spark, snapshot, Store("parquet", scratch_dir), "pri_cust_asset_acct_info", "acct_no",
+                                 "bal")
+
+
+def test_archive_lines_are_valid_text(spark, scratch_dir):
+    append_lines(spark.createDataFrame([(bytearray(b"a\xffb"),)], "value binary"), f"{scratch_dir}/lines")
+    assert [r["line"] for r in read_lines(spark, f"{scratch_dir}/lines").collect()] == ["a\ufffdb"]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerline.operators import messages as M
+from ledgerline.plans import streams
 from ledgerline.sources.topic import read_topic_stream
 from ledgerline.streaming.horizon import kept_messages, run_horizon_dedup
 from ledgerline.streaming.ingest import run_ingest
@@ -121,3 +122,12 @@ def test_a_failed_batch_is_retried_without_loss_or_repeats(spark, small_dir, scr
     lines = spark.read.text(f"{out}/main").count()
     assert lines == M.archive_lines(M.dedup(spark.read.parquet(f"{small_dir}/txn_messages.parquet"))
                                     .select(F.col("value").cast("string").alias("value"))).count()
+
+
+def test_ingest_of_a_folder_does_not_depend_on_its_files(spark, small_dir, scratch_dir):
+    """Files in any order, named by a URI; the first copy is still the one with the smallest (partition, offset)."""
+    messages = spark.read.parquet(f"{small_dir}/txn_messages.parquet")
+    messages.repartition(5, F.sha2("value", 256), "offset").write.parquet(f"{scratch_dir}/txn_messages.parquet")
+    got = streams.ingest_transaction_stream(spark, f"file://{scratch_dir}").select("partition", "offset")
+    want = M.dedup(messages).select("partition", "offset")
+    assert sorted(got.collect()) == sorted(want.collect())
