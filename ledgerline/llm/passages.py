@@ -29,7 +29,7 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 #: About how many windows one task counts at a time.
-WINDOWS_PER_GROUP = 4_000_000
+WINDOWS_PER_GROUP = 2_000_000
 
 #: Bytes that a word and the space behind it take, roughly; only used to choose the number of groups.
 BYTES_PER_WORD = 6

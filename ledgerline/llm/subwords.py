@@ -56,10 +56,14 @@ class Vocabulary:
         line = "" if any("\n" in n for n in self.ids) else "\n"
         self.words = re.compile(f"{line or '(?!)'}|{MARK}*[^{MARK}{line}]+|{MARK}+")
         self.fits = lru_cache(1 << 16)(self._fits)
-        self._piece_ids = lru_cache(1 << 16)(self._spelt)
+        self._edges, self._piece_ids = cache(self._growth), cache(self._spelt)
 
-    @cache
-    def _edges(self, text: str) -> tuple[list, list] | None:
+    def forget(self) -> None:
+        """Free what was remembered about pieces; a worker process lives on and shares its executor's memory."""
+        for remembered in (self.fits, self._edges, self._piece_ids):
+            remembered.cache_clear()
+
+    def _growth(self, text: str) -> tuple[list, list] | None:
         """The parts that stand at the left and at the right end of ``text`` while it is merged, each with the score at
         which it forms; None when merging does not end in one piece."""
         parts = [(c, inf, [(c, inf)], [(c, inf)]) for c in text]
@@ -187,6 +191,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                     at = piece.schema.get_field_index(name)
                     piece = piece.set_column(at, name, pa.array(values, piece.schema.field(at).type))
                 yield piece
+        vocabulary.forget()
 
     return rows.mapInArrow(run, rows.schema)
 
