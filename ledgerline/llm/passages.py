@@ -193,11 +193,15 @@ def kept_words(text: str | None, spans: list) -> list[str]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch["text"].to_pylist()
-        spans = batch["repeated"]
-        for i in np.flatnonzero(pc.greater(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)):
-            texts[i] = "".join(kept_words(texts[i], spans[int(i)].as_py())).rstrip()
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        for piece in slices(batch, "text"):
+            spans = piece["repeated"]
+            hit = np.flatnonzero(pc.greater(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False))
+            if len(hit):
+                texts = piece["text"].to_pylist()
+                for i in hit.tolist():
+                    texts[i] = "".join(kept_words(texts[i], spans[i].as_py())).rstrip()
+                piece = piece.set_column(piece.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            yield piece
 
 
 def remove_repeated(docs: DataFrame, width: int, id_column: str = "doc_id") -> DataFrame:

@@ -21,6 +21,7 @@ from ledgerline.llm.subwords import encode_texts
 from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerline.llm.vector_search import nearest
 from ledgerline.llm.warc import read_archives, write_archives
+from ledgerline.llm.words import slices
 from ledgerline.session import run_dir
 
 #: Words in a repeated passage and in a benchmark window.
@@ -91,17 +92,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _passage_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for text, spans in zip(batch["text"].to_pylist(), batch["repeated"].to_pylist()):
-            words = (text or "").encode().split()
-            keep = np.ones(len(words), bool)
-            for span in spans:
-                keep[span["start"]:span["end"]] = False
-            kept = words if keep.all() else [words[i] for i in np.flatnonzero(keep)]
-            rows.append((len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, zip(*rows))] if rows else
-                                         [batch["doc_id"], *(pa.array([], t) for t in (pa.int64(), pa.int64(), pa.string()))],
-                                         ["doc_id", "n_words", "n_removed", "kept_sha256"])
+        for piece in slices(batch, "text"):
+            rows = []
+            for text, spans in zip(piece["text"].to_pylist(), piece["repeated"].to_pylist()):
+                words = (text or "").encode().split()
+                keep = np.ones(len(words), bool)
+                for span in spans:
+                    keep[span["start"]:span["end"]] = False
+                kept = words if keep.all() else [words[i] for i in np.flatnonzero(keep)]
+                rows.append((len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
+            yield pa.RecordBatch.from_arrays([piece["doc_id"], *map(pa.array, zip(*rows))],
+                                             ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
 
 def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
