@@ -5,6 +5,9 @@ Every stage takes the session, the documents that the stage before it kept, and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,27 +20,47 @@ from ledgerline.llm.subwords import encode_texts
 from ledgerline.session import run_dir
 
 
+#: Text that Spark hands to a Python worker at a time.  The default of 64 MB, held on both sides by every task, takes a
+#: large part of a small executor.
+ARROW_BYTES = "4m"
+
+
+def _stage(run: Callable) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """A stage that runs with small Arrow batches; the setting stays in the session, as results are computed later."""
+    @wraps(run)
+    def stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
+        return run(spark, docs, data_dir)
+
+    return stage
+
+
+@_stage
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     return keep_good_texts(docs, q.quality_model(docs, q.table(spark, data_dir, "labels")))
 
 
+@_stage
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     return drop_near_duplicates(docs, q.SHINGLE_WORDS, q.DIFFERENT_BITS)
 
 
+@_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that several documents share out of their texts."""
     cut = remove_repeated(docs, q.PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@_stage
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
     return drop_contaminated(docs, q.table(spark, data_dir, "benchmark"), q.BENCHMARK_WORDS)
 
 
+@_stage
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the subword ids of each text."""
     return encode_texts(docs, q.tokenizer_file())
