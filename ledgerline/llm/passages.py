@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import owners, saved, sent_if_small, slices, split_words, word_hashes
+from ledgerline.llm.words import free_memory, owners, saved, sent_if_small, slices, split_words, word_hashes
 
 #: Odd multiplier of the rolling hash, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -119,6 +119,7 @@ def _pack_windows(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> I
 
 def _count_windows(table: pa.Table) -> pa.Table:
     """The places of all windows of one range of hashes that occur more than once."""
+    free_memory()
     rows = table.to_pylist()
     hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint64) for r in rows])
     again = _repeated(hashes)[0] if len(hashes) else np.zeros(0, bool)

@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import slices
+from ledgerline.llm.words import free_memory, slices
 
 MARK = "▁"
 
@@ -192,6 +192,8 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                     piece = piece.set_column(at, name, pa.array(values, piece.schema.field(at).type))
                 yield piece
         vocabulary.forget()
+        known.clear()
+        free_memory()
 
     return rows.mapInArrow(run, rows.schema)
 

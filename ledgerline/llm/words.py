@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,15 @@ SLICE_BYTES = 1 << 20
 #: Largest measured size of a table that is sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
 
+_C_LIBRARY = ctypes.CDLL(None)
+
+
+def free_memory() -> None:
+    """Give freed memory back to the system: Python workers live on, and share the memory of their executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(_C_LIBRARY, "malloc_trim", None):  # not every C library has it
+        trim(0)
+
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts add up to about ``limit`` bytes."""
@@ -31,7 +41,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()  # the workers of an executor share its memory
+    free_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
