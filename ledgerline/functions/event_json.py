@@ -2,8 +2,7 @@
 
 This is the one place where Python runs per row, through an Arrow-batched pandas UDF.  Spark's JSON reader
 re-prints numbers through a double (``20.40`` becomes ``20.4``) and cannot tell a string ``"5"`` from the
-number ``5``; the body's values must keep their JSON text as written, so the line is parsed with Python's
-``json`` module, with number tokens kept as their source text.
+number ``5``; the body's values must keep their JSON text as written, so they are cut out of the line.
 
 Result per line: ``event_date``, ``event_type``, ``fields`` (key/value text entries sorted by key, only for
 accepted events) and ``reason``, the first of
@@ -15,7 +14,7 @@ accepted events) and ``reason``, the first of
 * ``bad_key``    - a body key is not ``[A-Za-z0-9_]+``.
 
 Body values become text: strings as they are, JSON null as NULL, numbers as written, booleans as
-``true``/``false``, objects and arrays as compact JSON.  With a repeated key the last value wins.
+``true``/``false``, objects and arrays as written, without blanks outside strings.  With a repeated key the last value wins.
 """
 
 from __future__ import annotations
@@ -47,49 +46,56 @@ PARSED_SCHEMA = T.StructType([
 ])
 
 
-class _Number(str):
-    """A JSON number, kept as the text it was written with."""
-
+def _reject_constant(name: str):
+    raise ValueError(f"not JSON: {name}")
 
-class _Object(list):
-    """A JSON object as its ordered (key, value) pairs, repeats included."""
 
+class _Decoder(json.JSONDecoder):
+    """Numbers stay text; only there to be pickled, which the standard decoder cannot be."""
 
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
+    def __init__(self):
+        super().__init__(parse_int=str, parse_float=str, parse_constant=_reject_constant)
 
+    def __reduce__(self):
+        return type(self), ()
 
-def _loads(text: str):
-    return json.loads(text, object_pairs_hook=_Object, parse_int=_Number, parse_float=_Number,
-                      parse_constant=_reject_constant)
 
+_DECODER = _Decoder()
+_BLANKS = re.compile(r"[ \t\n\r]*")
+_STRING_OR_BLANKS = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*")|[ \t\n\r]+')
 
-def _compact(value) -> str:
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, _Object):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value) + "}"
-    return "[" + ",".join(_compact(v) for v in value) + "]"
 
+def _members(text: str) -> dict[str, str] | None:
+    """The members of a JSON object, each value as the text it was written with; None for any other JSON value.
 
-def _text(value) -> str | None:
-    if value is None:
+    With a repeated key the last value wins.  Text that is not one JSON value raises ``ValueError``.
+    """
+    if not isinstance(_DECODER.decode(text), dict):
         return None
-    if isinstance(value, str) and not isinstance(value, _Number):
-        return value
-    return _compact(value)
+    members, at = {}, _BLANKS.match(text, text.index("{") + 1).end()
+    while text[at] != "}":
+        key, at = _DECODER.raw_decode(text, at)
+        colon = _BLANKS.match(text, at).end()
+        start = _BLANKS.match(text, colon + 1).end()
+        _, end = _DECODER.raw_decode(text, start)
+        members[key] = text[start:end]
+        at = _BLANKS.match(text, end).end()
+        if text[at] == ",":
+            at = _BLANKS.match(text, at + 1).end()
+    return members
+
+
+def _string(written: str | None) -> str | None:
+    """The value of a JSON string; None when the member is missing or something else."""
+    return _clean(_DECODER.decode(written)) if written and written[0] == '"' else None
 
 
-def _is_string(value) -> bool:
-    return isinstance(value, str) and not isinstance(value, _Number)
+def _text(written: str) -> str | None:
+    if written[0] == '"':
+        return _string(written)
+    if written[0] in "{[":
+        return _STRING_OR_BLANKS.sub(r"\1", written)
+    return None if written == "null" else written
 
 
 def _clean(text: str | None) -> str | None:
@@ -108,33 +114,26 @@ def parse_event(raw: bytes | None) -> tuple[str | None, str | None, list | None,
     if raw is None:
         return None, None, None, "bad_json"
     try:
-        doc = _loads(bytes(raw).decode("utf-8"))
-    except (UnicodeDecodeError, ValueError, RecursionError):
+        envelope = _members(bytes(raw).decode("utf-8"))
+    except (ValueError, RecursionError):
+        envelope = None
+    if envelope is None:
         return None, None, None, "bad_json"
-    if not isinstance(doc, _Object):
-        return None, None, None, "bad_json"
-    envelope = dict(doc)
-    date = envelope.get("eventDate")
-    event_date = _clean(date) if _is_string(date) else None
-    etype = envelope.get("eventType")
-    event_type = _clean(etype) if _is_string(etype) else None
+    event_date, event_type = _string(envelope.get("eventDate")), _string(envelope.get("eventType"))
     if event_type is None or not NAME_PATTERN.fullmatch(event_type):
         return event_date, event_type, None, "bad_type"
-    body = envelope.get("eventBody")
-    if _is_string(body):
-        try:
-            body = _loads(body)
-        except (ValueError, RecursionError):
-            body = None
-    if not isinstance(body, _Object):
+    written = envelope.get("eventBody", "null")
+    try:
+        body = _members(_DECODER.decode(written) if written[0] == '"' else written)
+    except (ValueError, RecursionError):
+        body = None
+    if body is None:
         return event_date, event_type, None, "bad_body"
     if not body:
         return event_date, event_type, None, "empty_body"
-    if any(not NAME_PATTERN.fullmatch(k) for k, _ in body):
+    if not all(map(NAME_PATTERN.fullmatch, body)):
         return event_date, event_type, None, "bad_key"
-    last = dict(body)
-    fields = [{"key": k, "value": _clean(_text(last[k]))} for k in sorted(last)]
-    return event_date, event_type, fields, None
+    return event_date, event_type, [{"key": k, "value": _text(body[k])} for k in sorted(body)], None
 
 
 @F.pandas_udf(PARSED_SCHEMA)

@@ -153,7 +153,7 @@ def card_changes(df: DataFrame, cutoff: str) -> DataFrame:
               .when((F.col("old_phone") != F.col("contact_phone"))
                     | (F.col("old_address") != F.col("contact_address")), F.lit("update")))
     # Old cards are built from a subset of the rows of new cards, so a uid with an old card always has a
-    # new one and this input yields no 'delete'; diff_cards covers arbitrary old and new card tables.
+    # new one and this input yields no 'delete'.
     return cards.select("uid", action.alias("action"), "contact_phone", "contact_address") \
         .where(F.col("action").isNotNull())
 
@@ -168,18 +168,6 @@ def apply_card_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.select(*CARD_COLUMNS).unionByName(upserts)
 
 
-def diff_cards(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Change set between two card tables keyed by uid: insert, update, or delete (NULL card text)."""
-    o = old.select("uid", F.col("contact_phone").alias("old_phone"), F.col("contact_address").alias("old_address"))
-    joined = o.join(new.select(*CARD_COLUMNS), "uid", "full_outer")
-    action = (F.when(F.col("old_phone").isNull() & F.col("old_address").isNull(), F.lit("insert"))
-              .when(F.col("contact_phone").isNull() & F.col("contact_address").isNull(), F.lit("delete"))
-              .when(~F.col("old_phone").eqNullSafe(F.col("contact_phone"))
-                    | ~F.col("old_address").eqNullSafe(F.col("contact_address")), F.lit("update")))
-    return joined.select("uid", action.alias("action"), "contact_phone", "contact_address") \
-        .where(F.col("action").isNotNull())
-
-
 def contact_quality(df: DataFrame) -> DataFrame:
     """Per customer, the contact rows the card rules drop or may misfile.
 

@@ -225,13 +225,11 @@ def loaded_events(checked: DataFrame) -> DataFrame:
         "partition", "offset", "event_type", target_table(F.col("event_type")).alias("target_table"), "fields")
 
 
-def rejected_events(parsed: DataFrame, checked: DataFrame) -> DataFrame:
-    """Events that do not load: partition, offset, value as text, first failing reason."""
-    parse_rejects = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-    load_rejects = checked.where(F.col("load_reason").isNotNull()).select(
-        "partition", "offset", "value", F.col("load_reason").alias("reason"))
-    return parse_rejects.unionByName(load_rejects).select(
-        "partition", "offset", utf8_text(F.col("value")).alias("value"), "reason")
+def rejected_events(parsed: DataFrame, catalog: dict[str, list[DetailColumn]]) -> DataFrame:
+    """Events that do not load: partition, offset, value as text, first failing reason of parsing or loading."""
+    reason = F.coalesce("reason", load_reason(catalog, cleaned_fields(renamed_fields(F.col("fields")))))
+    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("partition", "offset", utf8_text(F.col("value")).alias("value"), "reason"))
 
 
 def typed_rows(loaded: DataFrame, catalog: dict[str, list[DetailColumn]], event_type: str) -> DataFrame:

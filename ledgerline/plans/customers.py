@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import holdings as H
 from ledgerline.operators import rating as R
 from ledgerline.plans.contacts import CONTACT_CARDS_SQL, consolidate_contacts
+from ledgerline.session import shared_dir
 from ledgerline.sources.warehouse import read_parquet_table
 
 
@@ -49,6 +50,8 @@ def predict_star_level(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = stars.groupBy("uid").agg(F.max("star_level").alias("star_level"))
     customers = levels.join(features, "uid", "left").select(
         "uid", "star_level", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in R.FEATURES])
+    shared_dir(spark)
+    customers = customers.checkpoint()  # read by every tree level and by the scoring
     training = customers.where(F.col("star_level").isin(*R.RATED_LEVELS)
                                & ~R.is_held_out(F.col("uid"), HELD_OUT_SUFFIXES)) \
         .withColumn("label", F.col("star_level").cast("double"))

@@ -22,10 +22,9 @@ def _catalog(spark: SparkSession, data_dir: str) -> dict:
     return EV.read_catalog(read_parquet_table(spark, data_dir, "detail_columns"))
 
 
-def _checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, dict]:
-    parsed = _parsed(spark, data_dir)
+def _checked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     catalog = _catalog(spark, data_dir)
-    return parsed, EV.with_load_reason(EV.cleaned_events(parsed), catalog), catalog
+    return EV.with_load_reason(EV.cleaned_events(_parsed(spark, data_dir)), catalog), catalog
 
 
 def parse_event_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +50,12 @@ def clean_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that load into a detail table, with their table name and cleaned fields."""
-    return EV.loaded_events(_checked(spark, data_dir)[1])
+    return EV.loaded_events(_checked(spark, data_dir)[0])
 
 
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every event that does not load, with its text and first failing reason."""
-    parsed, checked, _ = _checked(spark, data_dir)
-    return EV.rejected_events(parsed, checked)
+    return EV.rejected_events(_parsed(spark, data_dir), _catalog(spark, data_dir))
 
 
 def event_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +71,7 @@ def detail_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _detail(event_type: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        _, checked, catalog = _checked(spark, data_dir)
+        checked, catalog = _checked(spark, data_dir)
         return EV.typed_rows(EV.loaded_events(checked), catalog, event_type)
     query.__name__ = query.__qualname__ = f"load_{event_type}_detail"
     query.__doc__ = f"Typed rows of detail table dm.dm_v_tr_{event_type}_mx."

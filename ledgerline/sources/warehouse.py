@@ -12,14 +12,14 @@ without them Spark reads a table through one connection.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Default JDBC write settings of the load: 2000-row batches, no transaction isolation, one connection.
+#: Default JDBC write settings of the load: 2000-row batches, no transaction isolation.
 JDBC_BATCH_SIZE = 2000
 JDBC_ISOLATION = "NONE"
-JDBC_WRITERS = 1
 
 
 @dataclass(frozen=True)
@@ -84,11 +84,11 @@ def strip_table_prefix(df: DataFrame, table: str) -> DataFrame:
 
 
 def append_table(df: DataFrame, target: Store, table: str, *, mode: str = "append",
-                 batch_size: int = JDBC_BATCH_SIZE, writers: int = JDBC_WRITERS,
+                 batch_size: int = JDBC_BATCH_SIZE, writers: int | None = None,
                  isolation: str = JDBC_ISOLATION) -> None:
     """Write ``df`` to ``table`` of ``target``; appends by default, ``mode="overwrite"`` replaces.
 
-    For JDBC, ``writers`` caps the number of concurrent connections (Spark coalesces to it) and rows go in
+    For JDBC, ``writers`` caps the number of concurrent connections (by default each task has one) and rows go in
     batches of ``batch_size``.  A rerun in append mode appends the rows again.
     """
     if target.kind == "parquet":
@@ -101,8 +101,40 @@ def append_table(df: DataFrame, target: Store, table: str, *, mode: str = "appen
     if target.kind != "jdbc":
         raise ValueError(f"unknown store kind {target.kind!r}")
     writer = (df.write.mode(mode).format("jdbc").option("url", target.location).option("dbtable", table)
-              .option("batchsize", str(batch_size)).option("isolationLevel", isolation)
-              .option("numPartitions", str(writers)))
+              .option("batchsize", str(batch_size)).option("isolationLevel", isolation))
+    if writers:
+        writer = writer.option("numPartitions", str(writers))
     for key, value in target.options.items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The path as an object of the file system that Spark reads it from, and that file system."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def replace_table(df: DataFrame, target: Store, table: str) -> None:
+    """Make ``df``, which may be computed from the table itself, the new content of a table in a Parquet store.
+
+    The new table is written beside the old one and takes its name only when it is complete.  The old one stays there
+    as ``<table>.parquet.old-<time>``, for the store's owner to delete.
+    """
+    spark, path, now = df.sparkSession, target.table_path(table), time.time_ns()
+    df.write.parquet(f"{path}.new-{now}")
+    old, files = _file_system(spark, path)
+    if files.exists(old) and not files.rename(old, _file_system(spark, f"{path}.old-{now}")[0]):
+        raise OSError(f"cannot rename {path}")
+    if not files.rename(_file_system(spark, f"{path}.new-{now}")[0], old):
+        raise OSError(f"cannot rename {path}.new-{now}")
+
+
+def restore_table(spark: SparkSession, target: Store, table: str) -> None:
+    """If :func:`replace_table` was interrupted after it had moved the old table away, move that one back."""
+    path = target.table_path(table)
+    location, files = _file_system(spark, path)
+    if not files.exists(location):
+        moved = files.globStatus(_file_system(spark, f"{path}.old-*")[0])
+        if moved and not files.rename(max((m.getPath() for m in moved), key=lambda p: p.getName()), location):
+            raise OSError(f"cannot restore {path}")

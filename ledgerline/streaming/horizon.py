@@ -1,48 +1,92 @@
-"""Deduplication with bounded state: a payload is dropped only when an identical payload was kept within
-the horizon before it in event time.
+"""Deduplication within a horizon: a payload is dropped only when an identical payload was kept within the horizon
+before it in event time.
 
-The stream carries an event-time watermark (``delay`` behind the newest timestamp seen).  Per payload the
-state holds the last final kept time and the copies not yet behind the watermark; see
-:func:`~ledgerline.streaming.state.horizon_decider`.  ``foreachBatch`` stores each batch's decisions under
-``decisions/batch_id=N``; the result is, per message, its decision from the latest batch that judged it.
+Messages are judged in event-time order, whatever order they arrive in and however late.  Each micro-batch ``N`` stores
+its decisions under ``decisions/batch_id=N``, one for each payload (as SHA-256) and time.  It judges its own messages, and
+again the later ones of the same payloads, because a late message can change them.  Of earlier batches it reads only what is
+not older than its own oldest message less the horizon; file statistics let Spark skip the rest.  The latest decision
+counts.  A repeated batch replaces its own folder, so a restart gives the same result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.operators import messages as M
-from ledgerline.streaming.state import HORIZON_OUTPUT, HORIZON_STATE, horizon_decider
 
 HORIZON_SECONDS = 600
-#: How late (in event time) a copy may arrive and still be judged; later copies are dropped by Spark.
-WATERMARK_DELAY = "7 days"
+
+
+def _judge(horizon_us: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Decide on rows sorted by payload and time; ``kept`` is true on arrival for rows that are decided already.
+
+    Only the last kept time is remembered, so a payload with very many copies needs no more memory than others.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        payload = last = None
+        for batch in batches:
+            decisions = []
+            for key, ts, kept in zip(*(batch[c].to_pylist() for c in ("payload", "ts_us", "kept"))):
+                if key != payload:
+                    payload, last = key, None
+                kept = kept or last is None or ts - last > horizon_us
+                if kept:
+                    last = ts
+                decisions.append(kept)
+            yield batch.set_column(batch.schema.get_field_index("kept"), "kept", pa.array(decisions, pa.bool_()))
+
+    return run
+
+
+def _latest(decisions: DataFrame) -> DataFrame:
+    """The last decision on each payload and time."""
+    last = F.max_by(F.struct("partition", "offset", "kept"), "batch_id").alias("last")
+    return decisions.groupBy("payload", "ts_us").agg(last).select("payload", "ts_us", "last.*")
+
+
+def _earlier(decisions: DataFrame, new: DataFrame, horizon_us: int) -> DataFrame:
+    """What earlier batches know about the payloads of ``new``: messages kept shortly before the first new one, which
+    stay kept, and all later messages, to be judged again."""
+    begins = new.groupBy("payload").agg(F.min("ts_us").alias("begin"))
+    oldest = F.lit(begins.agg(F.min("begin")).first()[0]).cast("long")
+    near = (decisions.where(F.col("ts_us") >= oldest - horizon_us).join(begins, "payload")
+            .where(F.col("ts_us") >= F.col("begin") - horizon_us))
+    before = F.col("ts_us") < F.col("begin")
+    return (_latest(near).join(begins, "payload").where(~before | F.col("kept"))
+            .select("payload", "ts_us", "partition", "offset", before.alias("kept")))
 
 
 def run_horizon_dedup(stream: DataFrame, out: str, checkpoint: str, horizon_seconds: int = HORIZON_SECONDS,
-                      delay: str = WATERMARK_DELAY, trigger: dict | None = None, wait: bool = True):
-    rows = (M.non_null(stream).withWatermark("timestamp", delay)
-            .select("value", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("ts_us")))
-    decided = rows.groupBy("value").applyInPandasWithState(
-        horizon_decider(horizon_seconds * 1_000_000), HORIZON_OUTPUT, HORIZON_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+                      trigger: dict | None = None, wait: bool = True):
+    horizon_us = horizon_seconds * 1_000_000
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/decisions/batch_id={batch_id}")
+        rows = batch
+        if batch_id:
+            known = batch.sparkSession.read.parquet(f"{out}/decisions").where(F.col("batch_id") < batch_id)
+            rows = batch.unionByName(_earlier(known, batch, horizon_us))
+        # Of copies with equal times only the first can be kept.
+        firsts = rows.groupBy("payload", "ts_us").agg(
+            F.min(F.struct("partition", "offset")).alias("first"), F.max("kept").alias("kept"))
+        (firsts.select("payload", "ts_us", "first.*", "kept")
+         .repartition("payload").sortWithinPartitions("payload", "ts_us")
+         .mapInArrow(_judge(horizon_us), "payload string, ts_us long, partition int, offset long, kept boolean")
+         .write.mode("overwrite").parquet(f"{out}/decisions/batch_id={batch_id}"))
 
-    query = (decided.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+    rows = M.non_null(stream).select(F.sha2("value", 256).alias("payload"), F.unix_micros("timestamp").alias("ts_us"),
+                                     "partition", "offset", F.lit(False).alias("kept"))
+    query = (rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True})).start())
     if wait:
         query.awaitTermination()
     return query
 
 
 def kept_messages(spark: SparkSession, out: str) -> DataFrame:
-    """partition, offset, timestamp of every kept message, by each message's latest decision."""
-    decisions = spark.read.parquet(f"{out}/decisions")
-    latest = decisions.groupBy("partition", "offset").agg(
-        F.max_by(F.struct("kept", "ts_us"), F.col("batch_id")).alias("_d"))
-    return latest.where(F.col("_d")["kept"]).select(
-        "partition", "offset", F.timestamp_micros(F.col("_d")["ts_us"]).alias("timestamp"))
+    """partition, offset, timestamp of every kept message."""
+    return _latest(spark.read.parquet(f"{out}/decisions")).where("kept").select(
+        "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"))

@@ -18,7 +18,7 @@ def _text(value):
         return None
     if isinstance(value, str):
         return value
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return json.dumps(value, separators=(",", ":"))  # escapes stay as the line has them
 
 
 @settings(max_examples=200, deadline=None)

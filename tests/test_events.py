@@ -88,7 +88,7 @@ def test_rename_clean_and_load_reasons(spark):
     assert rows[9][1] is None
     assert rows[11][1] == "unknown_field"
     loaded = EV.loaded_events(checked)
-    rejects = EV.rejected_events(parsed, checked)
+    rejects = EV.rejected_events(parsed, CATALOG)
     assert loaded.count() + rejects.count() == len(EVENTS)
 
 
@@ -139,3 +139,9 @@ def test_conversions_accept_exact_formats_only(spark):
     row = df.select(*checks).collect()
     got = [row[i][f"c{i}"] for i in range(len(cases))]
     assert got == [ok for _, _, ok in cases]
+
+
+def test_nested_values_keep_their_text():
+    line = r'{"eventType":"shop","eventBody":{"a": {"x" : "caf\u00e9 \" y", "x": [1.50, "a\/b"]}, "b":1e5, "b" : 2.0 }}'
+    assert parse_event(line.encode())[2] == [
+        {"key": "a", "value": r'{"x":"caf\u00e9 \" y","x":[1.50,"a\/b"]}'}, {"key": "b", "value": "2.0"}]

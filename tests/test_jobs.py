@@ -136,6 +136,26 @@ def test_snapshot_upsert_job_is_idempotent(spark, small_dir, scratch_dir):
     assert got == sorted(S.latest_per_key(df, "acct_no", "bal").collect(), key=repr)
 
 
+def test_an_interrupted_merge_loses_no_account(spark, scratch_dir):
+    store, table = Store("parquet", scratch_dir), "accounts"
+
+    def snapshot(day, *rows):
+        return spark.createDataFrame([("u", *r) for r in rows], "uid string, acct_no string, bal int").withColumn(
+            "etl_dt", F.lit(day).cast("date"))
+
+    def merge(rows):
+        jobs.upsert_snapshot_job(spark, rows, store, table, "acct_no", "bal")
+
+    merge(snapshot("2026-01-31", ("a", 1), ("b", 2)))
+    path = store.table_path(table)
+    with pytest.raises(Exception, match="injected"):
+        merge(snapshot("2026-02-28", ("a", 3)).withColumn("bal", F.raise_error(F.lit("injected")).cast("int")))
+    assert sorted(r.acct_no for r in spark.read.parquet(path).collect()) == ["a", "b"]
+    os.rename(path, f"{path}.old-1")  # as a run leaves it that ends between moving the old table and naming the new one
+    merge(snapshot("2026-02-28", ("a", 3), ("c", 4)))
+    assert sorted((r.acct_no, r.bal) for r in spark.read.parquet(path).collect()) == [("a", 3), ("b", 2), ("c", 4)]
+
+
 def test_archive_stream_reads_every_line(spark, small_dir, scratch_dir):
     from ledgerline.sources.archive import read_lines_stream
     archive = os.path.join(scratch_dir, "archive")

@@ -11,7 +11,7 @@ from ledgerline.operators import messages as M
 from ledgerline.plans import streams
 from ledgerline.sources.topic import read_topic_stream
 from ledgerline.streaming.horizon import kept_messages, run_horizon_dedup
-from ledgerline.streaming.ingest import run_ingest
+from ledgerline.streaming.ingest import run_arrivals, run_ingest, skipped_copies
 
 
 def _split_topic(small_dir, folder, parts=3):
@@ -66,6 +66,10 @@ def test_ingest_equals_batch_dedup_across_a_restart(spark, small_dir, scratch_di
     stats = spark.read.parquet(f"{out}/stats")
     last = stats.where(F.col("batch_id") == stats.agg(F.max("batch_id")).first()[0]).first()
     assert last.n == got.count()
+    run_arrivals(read_topic_stream(spark, topic), out, f"{ck}-arrivals")
+    passed = got.select("partition", "offset").unionByName(skipped_copies(spark, out).select("partition", "offset"))
+    every = M.non_null(spark.read.parquet(f"{small_dir}/txn_messages.parquet")).select("partition", "offset")
+    assert sorted(passed.collect()) == sorted(every.collect())
 
 
 def _brute_force_horizon(rows, horizon):
@@ -83,9 +87,17 @@ def test_horizon_dedup_equals_event_time_brute_force(spark, small_dir, scratch_d
     _split_by_arrival(small_dir, topic)
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     run_horizon_dedup(read_topic_stream(spark, topic, max_files_per_trigger=1), out, ck)
+    # Made up for the test: after a restart come a new payload and copies of known ones, 19 days late.
+    messages = spark.read.parquet(f"{small_dir}/txn_messages.parquet").where("value is not null")
+    late = messages.limit(20).withColumns({"timestamp": F.col("timestamp") - F.expr("interval 19 days"),
+                                           "offset": F.col("offset") + 1_000_000})
+    new = late.limit(1).withColumns({"value": F.lit("new").cast("binary"), "offset": F.lit(2_000_000).cast("long")})
+    late = spark.createDataFrame(late.unionByName(new).collect(), messages.schema)
+    late.coalesce(1).write.mode("append").parquet(topic)
+    run_horizon_dedup(read_topic_stream(spark, topic, max_files_per_trigger=1), out, ck)
     got = {(r.partition, r.offset) for r in kept_messages(spark, out).collect()}
-    rows = [(bytes(r.value), r.partition, r.offset, r.timestamp) for r in
-            spark.read.parquet(f"{small_dir}/txn_messages.parquet").where("value is not null").collect()]
+    assert any(offset == 2_000_000 for _, offset in got)
+    rows = [(bytes(r.value), r.partition, r.offset, r.timestamp) for r in messages.unionByName(late).collect()]
     assert got == _brute_force_horizon(rows, 600)
 
 
