@@ -143,3 +143,9 @@ def test_ingest_of_a_folder_does_not_depend_on_its_files(spark, small_dir, scrat
     got = streams.ingest_transaction_stream(spark, f"file://{scratch_dir}").select("partition", "offset")
     want = M.dedup(messages).select("partition", "offset")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_streams_of_an_empty_topic_return_no_rows(spark, small_dir, scratch_dir):
+    spark.read.parquet(f"{small_dir}/txn_messages.parquet").limit(0).write.parquet(f"{scratch_dir}/txn_messages.parquet")
+    for query in (streams.ingest_transaction_stream, streams.hourly_message_counts, streams.dedup_messages_within_horizon):
+        assert query(spark, scratch_dir).isEmpty()
