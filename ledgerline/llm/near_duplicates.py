@@ -106,7 +106,7 @@ def link_list(prints: np.ndarray, bits: int) -> list[tuple[int, int]]:
         while len(front) and len(left):
             near = np.zeros(len(left), bool)
             for some in np.array_split(front, -(-len(front) * len(left) // 1_000_000)):
-                differ = some[:, None] ^ left[None, :]
+                differ = (some[:, None] ^ left[None, :]).view(np.uint64)  # bitwise_count ignores signs
                 shared = (differ.view(np.uint8).reshape(*differ.shape, 8) == 0).sum(axis=2, dtype=np.uint8)
                 near |= ((shared >= 8 - bits) & (np.bitwise_count(differ) <= bits)).any(axis=0)
             front, left = left[near], left[~near]

@@ -66,8 +66,9 @@ def test_index_misses_no_close_pair():
 def test_links_of_crowded_values(spark, bits):
     """Linking through common neighbours and linking by pairs give the same groups."""
     rng = random.Random(bits)
-    start = rng.getrandbits(63)
-    values = sorted({start ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 6))) for _ in range(60)})
+    start = rng.getrandbits(64)
+    unsigned = sorted({start ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 6))) for _ in range(60)})
+    values = np.array(unsigned, np.uint64).view(np.int64).tolist()
     frame = spark.createDataFrame([(v,) for v in values], "src long")
     def labels(links):
         parent = {v: v for v in values}
@@ -76,13 +77,20 @@ def test_links_of_crowded_values(spark, bits):
                 v = parent[v]
             return v
         for a, b in links:
-            parent[max(root(a), root(b))] = min(root(a), root(b))
+            parent[max(root(a), root(b), key=values.index)] = min(root(a), root(b), key=values.index)
         return [root(v) for v in values]
-    want = [values[i] for i in components(values, bits)]
+    want = [values[i] for i in components(unsigned, bits)]
     assert labels([tuple(r) for r in _common_neighbours(frame, bits).collect()]) == want
     assert labels(link_list(np.array(values, np.int64), bits)) == want
 
 
+def test_links_across_the_top_bit():
+    for other in range(63):
+        pair = np.array([5, 5 ^ (1 << 63 | 1 << other)], np.uint64).view(np.int64)
+        assert link_list(pair, 2) == [tuple(pair.tolist())]
+        assert link_list(pair, 1) == []
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)] + [(None, "alone", 7)],
                                  "doc_id long, text string, fingerprint int")
