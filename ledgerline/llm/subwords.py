@@ -29,6 +29,9 @@ MARK = "▁"
 #: Most distinct words whose pieces a task remembers between slices of text.
 WORDS_KEPT = 100_000
 
+#: Most characters in these words; in text without spaces a word can be as long as a document.
+CHARACTERS_KEPT = 4_000_000
+
 _ABSENT = object()
 
 
@@ -102,7 +105,7 @@ class Vocabulary:
 
     def segment(self, words: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
         """The piece ids of each word; ``words`` are sorted and distinct."""
-        before, best = "", [(0.0, "", ())]  # for each end: score, last piece and ids of the best path to it
+        before, scores, sizes = "", [0.0], [0]  # for each end: score of the best path to it, length of its last piece
         endings, merges, fits, piece_ids = self.endings, self.merges, self.fits, self._piece_ids
         for word in words:
             shared = 0
@@ -110,9 +113,9 @@ class Vocabulary:
                 if a != b:
                     break
                 shared += 1
-            del best[shared + 1:]
+            del scores[shared + 1:], sizes[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                found = None
+                best = size = None
                 for start in range(end - 1, -1, -1):
                     piece = word[start:end]
                     score = endings.get(piece, _ABSENT)
@@ -123,16 +126,19 @@ class Vocabulary:
                             continue
                         else:
                             break
-                    path = best[start]
                     if merges:
-                        if fits(path[1], piece):
-                            found = (0.0, piece, path[2] + piece_ids(piece))
+                        if fits(word[start - sizes[start]:start], piece):
+                            best, size = 0.0, end - start
                             break
-                    elif found is None or path[0] + score > found[0]:
-                        found = (path[0] + score, piece, path[2] + piece_ids(piece))
-                best.append(found)
-            before = word
-            yield word, best[-1][2]
+                    elif best is None or scores[start] + score > best:
+                        best, size = scores[start] + score, end - start
+                scores.append(best)
+                sizes.append(size)
+            before, end, pieces = word, len(word), []
+            while end:
+                pieces.append(word[end - sizes[end]:end])
+                end -= sizes[end]
+            yield word, tuple(chain.from_iterable(map(piece_ids, reversed(pieces))))
 
     def _spelt(self, piece: str) -> tuple[int, ...]:
         if piece in self.ids:
@@ -183,7 +189,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for piece in slices(batch, "text"):
                 texts = piece["text"].to_pylist()
-                if len(known) > WORDS_KEPT:
+                if len(known) > WORDS_KEPT or sum(map(len, known)) > CHARACTERS_KEPT:
                     known.clear()
                 ids = vocabulary.encode(texts, known)
                 same = [vocabulary.decode(i) == t for i, t in zip(ids, texts)]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -78,6 +79,19 @@ def test_ids_equal_the_sentencepiece_library(spark):
         dict(enumerate([*texts, ""]))
 
 
+def test_memory_for_a_long_text_without_spaces():
+    """A made-up run of Chinese characters, most of which are pieces of their own."""
+    with open(tokenizer_file(), "rb") as file:
+        vocabulary = Vocabulary(file.read())
+    text = "".join(random.Random(5).choices("的一是不了人我在有他这中大来上国个到说们", k=5_000))
+    tracemalloc.start()
+    ids = vocabulary.encode([text], {})[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == sentencepiece.SentencePieceProcessor(model_file=tokenizer_file()).encode(text)
+    assert peak < 2_000 * len(text)
+
+
 def test_unigram_paths_have_the_best_score():
     """A small made-up vocabulary, against all ways to cut each word."""
     proto = sentencepiece_model_pb2.ModelProto()
