@@ -65,22 +65,23 @@ def _fingerprints(words: pa.Array, offsets: np.ndarray, shingle: int) -> np.ndar
     return prints
 
 
-def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id") -> DataFrame:
-    """``(id, fingerprint)`` of every text, the 64 bits as a signed long.
+def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id", whole: bool = False) -> DataFrame:
+    """``(id, fingerprint)`` of every text, the 64 bits as a signed long; if ``whole``, also all columns as ``row``.
 
     A-Z are lower-cased and words are runs of characters other than ASCII white space.  A text with fewer than
     ``shingle`` words is one shingle; one without words, or a null, has fingerprint 0.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col("text"), *([F.struct("*").alias("row")] if whole else []))
+    schema = rows.withColumn("text", F.lit(0).cast("long")).withColumnRenamed("text", "fingerprint").schema
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
                 offsets, words = split_words(pc.ascii_lower(pc.fill_null(piece["text"], "")))
                 prints = _fingerprints(words, offsets, shingle)
-                yield pa.RecordBatch.from_arrays([piece["id"], pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+                yield piece.set_column(1, "fingerprint", pa.array(prints.view(np.int64)))
 
-    return rows.mapInArrow(compute, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
+    return rows.mapInArrow(compute, schema)
 
 
 def _byte(position: int) -> Column:
@@ -160,13 +161,10 @@ def _common_neighbours(prints: DataFrame, bits: int) -> DataFrame:
     return met.join(hub, "at").where("src <> dst").select("src", "dst").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int, bits: int, id_column: str = "doc_id",
-                          longest: int = LONG_LIST) -> DataFrame:
-    """``(id_column, fingerprint, component_id)`` for every row of ``docs``.
+def _grouped(docs: DataFrame, shingle: int, bits: int, id_column: str, longest: int) -> DataFrame:
+    """``(id, fingerprint, component_id, first)`` for every row of ``docs``.
 
-    Rows whose fingerprints differ in at most ``bits`` bits are linked; ``component_id`` is the smallest id that can
-    be reached over links, the row's own included.  Rows without words all have fingerprint 0 and are linked like
-    any others.  Rows with a null id belong to their group, but do not name it.
+    ``first`` marks the rows with the smallest id of their group and, among these, the smallest fingerprint.
     """
     if not 0 <= bits <= MOST_BITS:
         raise ValueError(f"bits must be between 0 and {MOST_BITS}")
@@ -183,16 +181,44 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, bits: int, id_column: s
     groups = connected_components(linked, links).withColumnRenamed("node", "fingerprint")
     named = distinct.join(groups, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
-    names = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    members = named.select("fingerprint", "component").join(names, "component").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    order = F.struct(F.col("first").isNull().alias("unnamed"), "first", "fingerprint")
+    names = named.groupBy("component").agg(F.min("first").alias("component_id"),
+                                           F.min(order)["fingerprint"].alias("first_print"))
+    members = named.select("fingerprint", "component").join(names, "component").drop("component")
+    first = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("first_print"))
+    return prints.join(members, "fingerprint").select("id", "fingerprint", "component_id", first.alias("first"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int, bits: int, id_column: str = "doc_id",
+                          longest: int = LONG_LIST) -> DataFrame:
+    """``(id_column, fingerprint, component_id)`` for every row of ``docs``.
+
+    Rows whose fingerprints differ in at most ``bits`` bits are linked; ``component_id`` is the smallest id that can
+    be reached over links, the row's own included.  Rows without words all have fingerprint 0 and are linked like
+    any others.  Rows with a null id belong to their group, but do not name it.
+    """
+    return _grouped(docs, shingle, bits, id_column, longest).select(
+        F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, bits: int, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: that with the smallest id.
+    """``docs`` with one row of each near-duplicate group: one with the smallest id.
 
-    Rows that share this smallest id all stay, and so do rows with a null id.
+    Null ids come last.  An id that several rows share, or a null, does not tell which of them stay; the fingerprints of
+    these rows are computed again.
     """
-    groups = near_duplicate_groups(docs, shingle, bits, id_column)
-    later = groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return docs.join(sent_if_small(later, F.lit(16)), id_column, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    rows = saved(_grouped(docs, shingle, bits, id_column, LONG_LIST).drop("component_id"))
+    ids = saved(rows.groupBy("id").agg((F.count("*") > 1).alias("shared"), F.max("first").alias("first"))
+                .where("id is null or shared or not first"))
+    settled = sent_if_small(ids.select(F.col("id").alias(id_column)), F.lit(16))
+    columns = [f"`{c}`" for c in docs.columns]
+    kept = docs.where(F.col(id_column).isNotNull()).join(settled, id_column, "left_anti").select(*columns)
+    unclear = ids.where("first").select("id")
+    if unclear.isEmpty():
+        return kept
+    unclear = sent_if_small(unclear, F.lit(16))
+    again = docs.join(unclear, docs[id_column].eqNullSafe(unclear["id"]), "left_semi")
+    one_each = fingerprints(again, shingle, id_column, whole=True).dropDuplicates(["id", "fingerprint"])
+    first = rows.where("first").select("id", "fingerprint").distinct()
+    same = one_each["id"].eqNullSafe(first["id"]) & (one_each["fingerprint"] == first["fingerprint"])
+    return kept.union(one_each.join(first, same, "left_semi").select("row.*"))

@@ -100,6 +100,18 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert {r["doc_id"] for r in kept.collect()} == want | {None}
 
 
+def test_rows_that_share_an_id_or_have_none(spark):
+    """One row of each group stays, and no text is lost with a copy that has the same id."""
+    rows = [(1, "a b c"), (1, "a b c"), (2, "A b c"), (2, "only here"), (3, "d e f"), (3, "g h i"), (4, "g h i"),
+            (None, "a b c"), (None, "no id"), (None, "no id"), (None, "no id either"), (5, "last")]
+    docs = spark.createDataFrame([(t, i, 0) for i, t in rows], "text string, doc_id long, id int")
+    kept = drop_near_duplicates(docs, 4, 4)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [
+        ("a b c", 1), ("d e f", 3), ("g h i", 3), ("last", 5), ("no id", None), ("no id either", None),
+        ("only here", 2)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs, 4, 4).count() == 0
