@@ -17,6 +17,7 @@ from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.passages import repeated_passages
 from ledgerline.llm.quality import QualityModel, fit_quality, score_quality
 from ledgerline.llm.sharding import assign_shards
+from ledgerline.llm.shared_spans import shared_spans
 from ledgerline.llm.subwords import encode_texts
 from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerline.llm.vector_search import nearest
@@ -28,6 +29,9 @@ from ledgerline.session import run_dir
 PASSAGE_WORDS = 35
 BENCHMARK_WORDS = 10
 
+#: Bytes of a string that may be in the corpus once.
+SHARED_BYTES = 50
+
 #: Words in a SimHash shingle, and most bits in which near-duplicates differ.
 SHINGLE_WORDS = 4
 DIFFERENT_BITS = 4
@@ -111,6 +115,29 @@ def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.mapInArrow(_passage_digests, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
+def _shared_text_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in slices(batch, "text"):
+            rows = []
+            for text, spans in zip(piece["text"].to_pylist(), piece["shared"].to_pylist()):
+                content, digest, at = (text or "").encode(), hashlib.sha256(), 0
+                for span in spans:
+                    digest.update(content[at:span["start"]])
+                    at = span["end"]
+                digest.update(content[at:])
+                removed = sum(span["end"] - span["start"] for span in spans)
+                rows.append((len(content), removed, len(spans), digest.hexdigest()))
+            yield pa.RecordBatch.from_arrays([piece["doc_id"], *map(pa.array, zip(*rows))],
+                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+
+def shared_text_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its bytes, how many lie in strings that an earlier document has, and a digest of the others."""
+    found = shared_spans(table(spark, data_dir, "documents").select("doc_id", "text"), SHARED_BYTES)
+    return found.mapInArrow(_shared_text_digests,
+                            "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(table(spark, data_dir, "pages")).select(
