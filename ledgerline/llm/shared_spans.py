@@ -28,7 +28,7 @@ import pyspark
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import free_memory, saved, sent_if_small, slices
+from ledgerline.llm.words import free_memory, free_shuffles, saved, sent_if_small, slices
 from ledgerline.session import run_dir
 
 #: Bytes of a character and of a triple of characters.
@@ -290,6 +290,36 @@ def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return docs.join(sent_if_small(spans, F.lit(40) + 16 * F.size("spans")), "key", how)
 
 
+def _around_samples(texts: DataFrame, total: int, width: int) -> DataFrame:
+    """First step: the spans of each text (``key, text``) that can hold repeated strings."""
+    modulus = max(m for m in COVERS if m <= width - TRIPLE + 1)
+    bits = _group_bits(total * len(COVERS[modulus]) / modulus)
+    repeated = (texts.mapInArrow(lambda b: _sort_samples(b, modulus, bits), SAMPLED)
+                .groupBy("part").applyInArrow(_repeated_samples, "run long, places binary, keys binary, sizes binary"))
+    return saved(repeated.groupBy("run").applyInArrow(
+        lambda t: _possible_spans(t, modulus, width), f"key long, spans array<{SPAN}>").dropDuplicates(["key"]))
+
+
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """The given spans of each text (``place, key, text, spans``), cut out and put into numbered blocks by place."""
+    spark, folder = texts.sparkSession, run_dir(texts.sparkSession, "shared-spans")
+    (texts.mapInArrow(_cut_out, f"place long, key long, spans array<{SPAN}>, text binary")
+     .write.parquet(f"{folder}/left"))
+    (spark.read.parquet(f"{folder}/left").repartitionByRange("place", "key").sortWithinPartitions("place", "key")
+     .mapInArrow(_fill_blocks, BLOCKS).write.parquet(f"{folder}/blocks"))
+    return spark.read.parquet(f"{folder}/blocks")
+
+
+def _repeated_in(blocks: DataFrame, width: int) -> DataFrame:
+    """Second step: the spans of each text whose strings an earlier text of the blocks holds."""
+    bits = _group_bits(blocks.agg(F.sum(F.octet_length("content"))).first()[0] or 0)
+    replies = saved(blocks.mapInArrow(lambda b: _sort_suffixes(b, width, bits), "block long, part int, names binary")
+                    .groupBy("part").applyInArrow(_held_before, "block long, part int, held binary")
+                    .groupBy("block").agg(F.collect_list(F.struct("part", "held")).alias("replies")))
+    return (blocks.join(sent_if_small(replies, F.size("replies") * 40), "block", "left")
+            .mapInArrow(lambda b: _repeated_spans(b, width, bits), f"key long, spans array<{SPAN}>"))
+
+
 def shared_spans(docs: DataFrame, width: int, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with a column ``shared``: the byte spans of ``text`` covered by strings of ``width`` bytes that also start in
     a document with a smaller id.
@@ -301,8 +331,6 @@ def shared_spans(docs: DataFrame, width: int, id_column: str = "doc_id") -> Data
     """
     if width < TRIPLE:
         raise ValueError(f"strings must have at least {TRIPLE} bytes")
-    spark = docs.sparkSession
-    modulus = max(m for m in COVERS if m <= width - TRIPLE + 1)
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "shared"]).alias("row"),
                        F.xxhash64(id_column, "text").alias("key"))
     place = F.coalesce(F.col(f"row.`{id_column}`"), F.lit((1 << 63) - 1)).alias("place")
@@ -316,27 +344,11 @@ def shared_spans(docs: DataFrame, width: int, id_column: str = "doc_id") -> Data
                            .alias("spans")).distinct())
     total = texts.agg(F.sum("size")).first()[0] or 0
 
-    bits = _group_bits(total * len(COVERS[modulus]) / modulus)
-    others = _with_spans(rows.where(size >= width), copies, "left_anti")
-    samples = (others.select("key", "row.text").mapInArrow(lambda b: _sort_samples(b, modulus, bits), SAMPLED)
-               .groupBy("part").applyInArrow(_repeated_samples, "run long, places binary, keys binary, sizes binary"))
-    possible = saved(samples.groupBy("run").applyInArrow(
-        lambda t: _possible_spans(t, modulus, width), f"key long, spans array<{SPAN}>").dropDuplicates(["key"]))
-
-    folder = run_dir(spark, "shared-spans")
-    (_with_spans(rows, possible, "inner").select(place, "key", "row.text", "spans")
-     .mapInArrow(_cut_out, f"place long, key long, spans array<{SPAN}>, text binary").write.parquet(f"{folder}/left"))
-    (spark.read.parquet(f"{folder}/left").repartitionByRange("place", "key").sortWithinPartitions("place", "key")
-     .mapInArrow(_fill_blocks, BLOCKS).write.parquet(f"{folder}/blocks"))
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    left = blocks.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-
-    part_bits = _group_bits(left)
-    replies = saved(blocks.mapInArrow(lambda b: _sort_suffixes(b, width, part_bits), "block long, part int, names binary")
-                    .groupBy("part").applyInArrow(_held_before, "block long, part int, held binary")
-                    .groupBy("block").agg(F.collect_list(F.struct("part", "held")).alias("replies")))
-    answered = blocks.join(sent_if_small(replies, F.size("replies") * 40), "block", "left")
-    found = saved(answered.mapInArrow(lambda b: _repeated_spans(b, width, part_bits), f"key long, spans array<{SPAN}>")
-                  .unionByName(copies))
+    others = _with_spans(rows.where(size >= width), copies, "left_anti").select("key", "row.text")
+    possible = _around_samples(others, total, width)
+    free_shuffles(docs.sparkSession)
+    blocks = _in_blocks(_with_spans(rows, possible, "inner").select(place, "key", "row.text", "spans"))
+    found = saved(_repeated_in(blocks, width).unionByName(copies))
+    free_shuffles(docs.sparkSession)
     return _with_spans(rows, found, "left").select(
         "row.*", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("shared"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import shared_dir
@@ -76,6 +77,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Delete the shuffle files of steps whose result is saved and whose data sets nobody refers to any more.
+
+    Spark does so when it collects garbage, which by itself it may not do before the next step has filled the disks.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def sent_if_small(df: DataFrame, row_bytes) -> DataFrame:
     """``df`` marked for broadcast when the sum of ``row_bytes`` over its rows is below :data:`BROADCAST_BYTES`."""
     size = df.agg(F.sum(row_bytes)).first()[0] or 0
