@@ -11,7 +11,7 @@ from ledgerline.operators import messages as M
 from ledgerline.plans import streams
 from ledgerline.sources.topic import read_topic_stream
 from ledgerline.streaming.horizon import kept_messages, run_horizon_dedup
-from ledgerline.streaming.ingest import run_arrivals, run_ingest, skipped_copies
+from ledgerline.streaming.ingest import run_ingest
 
 
 def _split_topic(small_dir, folder, parts=3):
@@ -66,10 +66,15 @@ def test_ingest_equals_batch_dedup_across_a_restart(spark, small_dir, scratch_di
     stats = spark.read.parquet(f"{out}/stats")
     last = stats.where(F.col("batch_id") == stats.agg(F.max("batch_id")).first()[0]).first()
     assert last.n == got.count()
-    run_arrivals(read_topic_stream(spark, topic), out, f"{ck}-arrivals")
-    passed = got.select("partition", "offset").unionByName(skipped_copies(spark, out).select("partition", "offset"))
-    every = M.non_null(spark.read.parquet(f"{small_dir}/txn_messages.parquet")).select("partition", "offset")
-    assert sorted(passed.collect()) == sorted(every.collect())
+    skipped = spark.read.parquet(f"{out}/skipped")
+    passed = got.select("partition", "offset").unionByName(skipped.select("partition", "offset"))
+    every = M.non_null(spark.read.parquet(f"{small_dir}/txn_messages.parquet"))
+    assert sorted(passed.collect()) == sorted(every.select("partition", "offset").collect())
+    # Files come in the order of positions here, so the first copies are those of the whole topic.
+    audit = M.copy_ranks(every).where("is_duplicate").join(every.select("partition", "offset", "timestamp"),
+                                                          ["partition", "offset"])
+    columns = ["partition", "offset", "timestamp", "first_partition", "first_offset"]
+    assert sorted(skipped.select(columns).collect()) == sorted(audit.select(columns).collect())
 
 
 def _brute_force_horizon(rows, horizon):
