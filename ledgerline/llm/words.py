@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import gc
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,7 +84,9 @@ def free_shuffles(spark: SparkSession) -> None:
     Spark does so when it collects garbage, which by itself it may not do before the next step has filled the disks.
     """
     gc.collect()
-    spark._jvm.System.gc()
+    for _ in range(3):  # what the first pass frees may hold on to something itself
+        spark._jvm.System.gc()
+        time.sleep(0.3)
 
 
 def sent_if_small(df: DataFrame, row_bytes) -> DataFrame:
