@@ -339,7 +339,7 @@ def shared_spans(docs: DataFrame, width: int, id_column: str = "doc_id") -> Data
     # Documents whose whole text an earlier document has.
     texts = saved(rows.select("key", place, size, F.md5("row.text").alias("text")).where(F.col("size") >= width))
     firsts = texts.groupBy("text").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    copies = saved(texts.join(firsts, "text").where(F.col("place") > F.col("first"))
+    copies = saved(texts.join(sent_if_small(firsts, F.lit(80)), "text").where(F.col("place") > F.col("first"))
                    .select("key", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
                            .alias("spans")).distinct())
     total = texts.agg(F.sum("size")).first()[0] or 0
