@@ -50,11 +50,15 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+class _Number(str):
+    """A number as it is written, told from a string by its type."""
+
+
 class _Decoder(json.JSONDecoder):
-    """Numbers stay text; only there to be pickled, which the standard decoder cannot be."""
+    """Numbers stay text; a class of its own to be pickled, which the standard decoder cannot be."""
 
     def __init__(self):
-        super().__init__(parse_int=str, parse_float=str, parse_constant=_reject_constant)
+        super().__init__(parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
 
     def __reduce__(self):
         return type(self), ()
@@ -85,55 +89,60 @@ def _members(text: str) -> dict[str, str] | None:
     return members
 
 
-def _string(written: str | None) -> str | None:
-    """The value of a JSON string; None when the member is missing or something else."""
-    return _clean(_DECODER.decode(written)) if written and written[0] == '"' else None
+def _clean(text: str) -> str:
+    """Replace lone surrogates (from ``\\ud800``-style escapes), which have no UTF-8 form."""
+    return _SURROGATES.sub("\ufffd", text)
 
 
-def _text(written: str) -> str | None:
-    if written[0] == '"':
-        return _string(written)
-    if written[0] in "{[":
-        return _STRING_OR_BLANKS.sub(r"\1", written)
-    return None if written == "null" else written
+def _string(value, escaped: bool) -> str | None:
+    """The value when it is a JSON string, else None."""
+    if type(value) is not str:
+        return None
+    return _clean(value) if escaped else value
 
 
-def _clean(text: str | None) -> str | None:
-    """Replace lone surrogates (from ``\\ud800``-style escapes), which have no UTF-8 form."""
-    if text is None:
-        return None
-    try:
-        text.encode("utf-8")
-        return text
-    except UnicodeEncodeError:
-        return _SURROGATES.sub("\ufffd", text)
+def _value(value, escaped: bool) -> str | None:
+    """A string, number, boolean or null as text."""
+    if value is True or value is False:
+        return "true" if value else "false"
+    return _clean(value) if escaped and value is not None else value
 
 
 def parse_event(raw: bytes | None) -> tuple[str | None, str | None, list | None, str | None]:
     """(event_date, event_type, sorted fields or None, reason or None) for one raw line."""
-    if raw is None:
-        return None, None, None, "bad_json"
     try:
-        envelope = _members(bytes(raw).decode("utf-8"))
+        text = bytes(raw or b"").decode("utf-8")
+        envelope = _DECODER.decode(text)
     except (ValueError, RecursionError):
         envelope = None
-    if envelope is None:
+    if not isinstance(envelope, dict):
         return None, None, None, "bad_json"
-    event_date, event_type = _string(envelope.get("eventDate")), _string(envelope.get("eventType"))
+    escaped = "\\u" in text
+    event_date, event_type = (_string(envelope.get(c), escaped) for c in ("eventDate", "eventType"))
     if event_type is None or not NAME_PATTERN.fullmatch(event_type):
         return event_date, event_type, None, "bad_type"
-    written = envelope.get("eventBody", "null")
-    try:
-        body = _members(_DECODER.decode(written) if written[0] == '"' else written)
-    except (ValueError, RecursionError):
-        body = None
-    if body is None:
+    sent = body = envelope.get("eventBody")
+    if type(sent) is str:
+        try:
+            body = _DECODER.decode(sent)
+        except (ValueError, RecursionError):
+            body = None
+    if not isinstance(body, dict):
         return event_date, event_type, None, "bad_body"
     if not body:
         return event_date, event_type, None, "empty_body"
     if not all(map(NAME_PATTERN.fullmatch, body)):
         return event_date, event_type, None, "bad_key"
-    return event_date, event_type, [{"key": k, "value": _text(body[k])} for k in sorted(body)], None
+    written = None
+    fields = []
+    for key in sorted(body):
+        value = body[key]
+        if isinstance(value, (dict, list)):
+            # Decoding has lost how a nested value was written; cut it out of the text.
+            written = written or _members(sent if type(sent) is str else _members(text)["eventBody"])
+            value = _STRING_OR_BLANKS.sub(r"\1", written[key])
+        fields.append({"key": key, "value": _value(value, escaped)})
+    return event_date, event_type, fields, None
 
 
 @F.pandas_udf(PARSED_SCHEMA)

@@ -20,7 +20,7 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import utf8_text
@@ -239,6 +239,33 @@ def typed_rows(loaded: DataFrame, catalog: dict[str, list[DetailColumn]], event_
         "partition", "offset", *[convert(_field(c.name), c.data_type)[0].alias(c.name) for c in cols])
 
 
+#: Column types that can be proposed, from the narrowest; text that fits none of the others is a STRING.
+PROPOSED_TYPES = ("INT", "DECIMAL(18,2)", "DATE")
+
+
+def propose_columns(cleaned: DataFrame, catalog: dict[str, list[DetailColumn]]) -> DataFrame:
+    """Catalog rows for the event types that have none, such that all their events load.
+
+    One row for each key of a type.  Its type is the first of :data:`PROPOSED_TYPES` that all values convert to; a number with a
+    needless leading zero, like 007, is a code and stays text.  A column may be NULL unless every event fills it.
+    """
+    new = cleaned.where(~F.col("event_type").isin(*catalog)) if catalog else cleaned
+    # An entry without a key counts the events of a type.
+    entries = F.concat(F.map_entries("fields"), F.array(F.struct(F.lit(None).cast("string").alias("key"),
+                                                                 F.lit("").alias("value"))))
+    fields = new.select("event_type", F.explode(entries).alias("e")).select("event_type", "e.key", "e.value")
+    code = F.col("value").rlike(r"\A-?0[0-9]")
+    fits = {t: convert(F.col("value"), t)[1] & (~code if t != "DATE" else F.lit(True)) for t in PROPOSED_TYPES}
+    per_key = fields.groupBy("event_type", "key").agg(
+        F.count("value").alias("filled"), *[F.bool_and(fit).alias(t) for t, fit in fits.items()])
+    events = F.max(F.when(F.col("key").isNull(), F.col("filled"))).over(Window.partitionBy("event_type"))
+    data_type = F.coalesce(*[F.when(F.col(f"`{t}`"), t) for t in PROPOSED_TYPES], F.lit("STRING"))
+    ordinal = F.row_number().over(Window.partitionBy("event_type").orderBy("key"))
+    return (per_key.withColumn("nullable", F.col("filled") < events).where(F.col("key").isNotNull())
+            .select("event_type", F.col("key").alias("column_name"), data_type.alias("data_type"),
+                    ordinal.cast("int").alias("ordinal"), "nullable"))
+
+
 def insert_statements(cleaned: DataFrame) -> DataFrame:
     """partition, offset, target_table and the INSERT statement of every accepted event.
 

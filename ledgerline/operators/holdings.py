@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ranks import bands
+from ledgerline.session import shared_dir
+
 SUM_TYPE = "decimal(38,2)"
 
 
@@ -65,6 +68,34 @@ def customer_profile(base: DataFrame, stars: DataFrame, cards: DataFrame, balanc
                     F.coalesce(F.col("n_cards"), F.lit(0)).cast("bigint").alias("n_cards")))
 
 
+def payer_facts(base: DataFrame, stars: DataFrame, balances: DataFrame) -> DataFrame:
+    """What is known of each customer of any of these tables: uid, known_customer, star_level, deposit_bal."""
+    facts = (base.select("uid", F.lit(True).alias("known"), F.lit(None).cast("int").alias("level"),
+                         F.lit(None).cast(SUM_TYPE).alias("bal"))
+             .unionByName(stars.select("uid", F.lit(False).alias("known"), F.col("star_level").alias("level")), True)
+             .unionByName(balances.select("uid", F.lit(False).alias("known"), F.col("deposit_bal").alias("bal")), True))
+    return facts.where(F.col("uid").isNotNull()).groupBy("uid").agg(
+        F.max("known").alias("known_customer"), F.max("level").alias("star_level"), F.max("bal").alias("deposit_bal"))
+
+
+def rfm_scores(payments: DataFrame) -> DataFrame:
+    """Recency, frequency and amount of each customer's payments, each with a score from 1 to 5.
+
+    A score is 1 plus the number of whole fifths of all customers that are strictly worse in the figure.
+    """
+    shared_dir(payments.sparkSession)
+    customers = payments.groupBy("uid").agg(
+        F.max("tran_date").alias("last"), F.count(F.lit(1)).alias("n_payments"),
+        F.coalesce(F.sum("tran_amt"), F.lit(0)).cast(SUM_TYPE).alias("total_amt"))
+    never = -(1 << 31)
+    customers = customers.withColumn("day", F.coalesce(F.unix_date("last"), F.lit(never))).checkpoint()
+    newest = customers.agg(F.max("last")).first()[0]
+    return customers.select(
+        "uid", F.date_diff(F.lit(newest).cast("date"), F.col("last")).alias("recency_days"), "n_payments", "total_amt",
+        *[(1 + bands(customers, figure, 5)).alias(score)
+          for score, figure in (("r_score", "day"), ("f_score", "n_payments"), ("m_score", "total_amt"))])
+
+
 def level_distribution(stars: DataFrame) -> DataFrame:
     """Per star level: distinct customers and their share of all distinct customers.
 

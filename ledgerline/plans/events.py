@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import events as EV
 from ledgerline.operators import messages as M
+from ledgerline.operators.holdings import rfm_scores
 from ledgerline.sources.warehouse import read_parquet_table
 
 #: Relative rank error allowed for the amount quantiles is 0.01; 1/accuracy stays well below it.
@@ -131,6 +132,16 @@ def approx_tran_amt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                            for i, n in enumerate(("p50", "p90", "p99"))])
 
 
+def propose_detail_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows for the event types that have no detail table yet."""
+    return EV.propose_columns(EV.cleaned_events(_parsed(spark, data_dir)), _catalog(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and amount of each customer's merchant payments, each with a score from 1 to 5."""
+    return rfm_scores(load_shop_detail(spark, data_dir))
+
+
 # DuckDB statements of what the event queries return, over views named like the tables.  The event load is
 # restated with DuckDB's JSON functions: envelope checks, last value per repeated key, the sa rename, quote
 # deletion, the catalog checks and the typed projection.  DuckDB re-prints numbers, so a number's text is
@@ -276,3 +287,14 @@ st AS (SELECT p, o, et, string_agg(key, ',' ORDER BY key) AS keys,
 SELECT p AS partition, o AS offset, 'dm.dm_v_tr_' || et || '_mx' AS target_table,
        'INSERT INTO dm.dm_v_tr_' || et || '_mx (' || keys || ') VALUES(' || vals || ')' AS statement
 FROM st"""
+
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH shop AS ({LOAD_SHOP_DETAIL_SQL}),
+u AS (SELECT uid, max(tran_date) AS last, count(*)::BIGINT AS n_payments,
+             coalesce(sum(tran_amt), 0)::DECIMAL(38,2) AS total_amt FROM shop GROUP BY uid)
+SELECT uid, ((SELECT max(last) FROM u) - last)::INT AS recency_days, n_payments, total_amt,
+       (1 + 5 * (rank() OVER (ORDER BY last NULLS FIRST) - 1) // count(*) OVER ())::INT AS r_score,
+       (1 + 5 * (rank() OVER (ORDER BY n_payments) - 1) // count(*) OVER ())::INT AS f_score,
+       (1 + 5 * (rank() OVER (ORDER BY total_amt) - 1) // count(*) OVER ())::INT AS m_score
+FROM u"""

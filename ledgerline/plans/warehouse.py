@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import snapshots as S
-from ledgerline.sources.warehouse import read_parquet_table, strip_table_prefix
+from ledgerline.plans import jobs
+from ledgerline.session import run_dir
+from ledgerline.sources.warehouse import Store, read_parquet_table, read_table, strip_table_prefix
 
 #: Tables copied by the batch sync, in the order it copies them.
 REPLICATED_TABLES = ("pri_cust_base_info", "pri_cust_asset_acct_info", "pri_cust_liab_acct_info",
@@ -77,6 +79,13 @@ def asset_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.snapshot_changes(accounts, new_dt, old_dt)
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner and balance of every account, loan and card over time, as written to the history table."""
+    target = Store("parquet", run_dir(spark, "history"))
+    jobs.account_history_job(spark, Store("parquet", data_dir), target)
+    return read_table(spark, target, jobs.HISTORY_TABLE)
+
+
 # DuckDB statements of what the warehouse queries return, over views named like the tables.
 def distinct_rows_sql(table: str) -> str:
     return f"SELECT DISTINCT * FROM {table}"
@@ -134,3 +143,23 @@ SELECT acct_no, uid,
        old_bal, new_bal
 FROM k WHERE NOT in_old OR NOT in_new OR old_bal IS DISTINCT FROM new_bal
 """
+
+
+def versions_sql(table: str, key: str, amount: str) -> str:
+    """Versions by comparing each state with the one on the snapshot before."""
+    return f"""
+SELECT '{table}' AS source_table, acct_no, uid, bal, min(etl_dt) AS valid_from, max(next_dt) FILTER (WHERE last) AS valid_to
+FROM (SELECT *, sum(starts) OVER (PARTITION BY acct_no ORDER BY number) AS version,
+             number = max(number) OVER (PARTITION BY acct_no, uid, bal, number - own) AS last
+      FROM (SELECT *, row_number() OVER (PARTITION BY acct_no, uid, bal ORDER BY number) AS own,
+                   CASE WHEN lag(number) OVER w = number - 1 AND lag(uid) OVER w IS NOT DISTINCT FROM uid
+                             AND lag(bal) OVER w IS NOT DISTINCT FROM bal THEN 0 ELSE 1 END AS starts
+            FROM (SELECT DISTINCT ON (acct_no, etl_dt) {key} AS acct_no, etl_dt, uid, {amount} AS bal
+                  FROM {table} ORDER BY {key}, etl_dt, {amount} DESC NULLS LAST, uid)
+            JOIN (SELECT etl_dt, row_number() OVER (ORDER BY etl_dt) AS number, lead(etl_dt) OVER (ORDER BY etl_dt) AS next_dt
+                  FROM (SELECT DISTINCT etl_dt FROM {table})) USING (etl_dt)
+            WINDOW w AS (PARTITION BY acct_no ORDER BY number)))
+GROUP BY acct_no, uid, bal, version"""
+
+
+ACCOUNT_HISTORY_SQL = " UNION ALL ".join(versions_sql(t, *columns) for t, columns in jobs.ACCOUNT_TABLES.items())
