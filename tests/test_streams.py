@@ -104,6 +104,11 @@ def test_horizon_dedup_equals_event_time_brute_force(spark, small_dir, scratch_d
     assert any(offset == 2_000_000 for _, offset in got)
     rows = [(bytes(r.value), r.partition, r.offset, r.timestamp) for r in messages.unionByName(late).collect()]
     assert got == _brute_force_horizon(rows, 600)
+    # The log has one decision for each payload and time, and another only where a late message changed it.
+    log = spark.read.parquet(f"{out}/decisions").groupBy("payload", "ts_us").agg(
+        F.count("*").alias("n"), F.count_distinct("partition", "offset", "kept").alias("changes"))
+    assert log.where("n > 1 and changes = 1").isEmpty()
+    assert log.count() == len({(value, ts) for value, _, _, ts in rows})
 
 
 def test_brute_force_scan_keeps_after_the_horizon():
