@@ -12,11 +12,12 @@ and it is the one that merging the whole word would give.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
-from itertools import chain
 from math import inf
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,15 +27,42 @@ from ledgerline.llm.words import free_memory, slices
 
 MARK = "▁"
 
-#: Most distinct words whose pieces a task remembers between slices of text.
-WORDS_KEPT = 100_000
+#: Most distinct words, and characters in them, that a task remembers before it forgets those not met lately; in text
+#: without spaces a word can be as long as a document.
+WORDS_KEPT = 250_000
+CHARACTERS_KEPT = 8_000_000
 
-#: Most characters in these words; in text without spaces a word can be as long as a document.
-CHARACTERS_KEPT = 4_000_000
+#: Pairs of neighbouring pieces whose merging is remembered.
+PAIRS_KEPT = 1 << 18
 
 _ABSENT = object()
 
 
+class Words:
+    """The packed piece ids of words.  When there are too many, only those met since the last time are kept."""
+
+    def __init__(self):
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.characters = 0
+
+    def unknown(self, words: set[str]) -> list[str]:
+        """Those of ``words`` that are not remembered, sorted; the others count as met."""
+        missing = words.difference(self.recent)
+        again = missing.intersection(self.older)
+        self.add((word, self.older[word]) for word in again)
+        return sorted(missing - again)
+
+    def add(self, pairs: Iterable[tuple[str, bytes]]) -> None:
+        for word, ids in pairs:
+            self.recent[word] = ids
+            self.characters += len(word)
+
+    def make_room(self) -> None:
+        if len(self.recent) > WORDS_KEPT or self.characters > CHARACTERS_KEPT:
+            self.older, self.recent, self.characters = self.recent, {}, 0
+
+
 class Vocabulary:
     """The pieces of a SentencePiece model, from the bytes of its file."""
 
@@ -58,7 +86,7 @@ class Vocabulary:
         # A line break that no piece contains also ends a word, which leaves fewer distinct words.
         line = "" if any("\n" in n for n in self.ids) else "\n"
         self.words = re.compile(f"{line or '(?!)'}|{MARK}*[^{MARK}{line}]+|{MARK}+")
-        self.fits = lru_cache(1 << 16)(self._fits)
+        self.fits = lru_cache(PAIRS_KEPT)(self._fits)
         self._edges, self._piece_ids = cache(self._growth), cache(self._spelt)
 
     def forget(self) -> None:
@@ -103,10 +131,10 @@ class Vocabulary:
             else:
                 j += 1
 
-    def segment(self, words: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """The piece ids of each word; ``words`` are sorted and distinct."""
+    def segment(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The packed piece ids of each word; ``words`` are sorted and distinct."""
         before, scores, sizes = "", [0.0], [0]  # for each end: score of the best path to it, length of its last piece
-        endings, merges, fits, piece_ids = self.endings, self.merges, self.fits, self._piece_ids
+        extend = self._extend_merges if self.merges else self._extend_scores
         for word in words:
             shared = 0
             for a, b in zip(before, word):
@@ -114,45 +142,58 @@ class Vocabulary:
                     break
                 shared += 1
             del scores[shared + 1:], sizes[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                best = size = None
-                for start in range(end - 1, -1, -1):
-                    piece = word[start:end]
-                    score = endings.get(piece, _ABSENT)
-                    if score is None or score is _ABSENT:
-                        if start + 1 == end:
-                            score = self.unknown_score
-                        elif score is None:
-                            continue
-                        else:
-                            break
-                    if merges:
-                        if fits(word[start - sizes[start]:start], piece):
-                            best, size = 0.0, end - start
-                            break
-                    elif best is None or scores[start] + score > best:
-                        best, size = scores[start] + score, end - start
-                scores.append(best)
-                sizes.append(size)
+            extend(word, scores, sizes)
             before, end, pieces = word, len(word), []
             while end:
                 pieces.append(word[end - sizes[end]:end])
                 end -= sizes[end]
-            yield word, tuple(chain.from_iterable(map(piece_ids, reversed(pieces))))
-
-    def _spelt(self, piece: str) -> tuple[int, ...]:
+            yield word, b"".join(map(self._piece_ids, reversed(pieces)))
+
+    def _extend_merges(self, word: str, scores: list, sizes: list) -> None:
+        """Go on to the end of ``word``: the last piece is the one that merging leaves beside the piece before it."""
+        ending, fits = self.endings.get, self.fits
+        for end in range(len(sizes), len(word) + 1):
+            start = end - 1  # any character may stand alone
+            piece = word[start]
+            while not fits(word[start - sizes[start]:start], piece):
+                start -= 1
+                piece = word[start:end]
+                while ending(piece) is None:
+                    start -= 1
+                    piece = word[start:end]
+            sizes.append(end - start)
+
+    def _extend_scores(self, word: str, scores: list, sizes: list) -> None:
+        """Go on to the end of ``word`` with the best sum of scores."""
+        for end in range(len(sizes), len(word) + 1):
+            best = size = None
+            for start in range(end - 1, -1, -1):
+                score = self.endings.get(word[start:end], _ABSENT)
+                if score is None or score is _ABSENT:
+                    if start + 1 == end:
+                        score = self.unknown_score
+                    elif score is None:
+                        continue
+                    else:
+                        break
+                if best is None or scores[start] + score > best:
+                    best, size = scores[start] + score, end - start
+            scores.append(best)
+            sizes.append(size)
+
+    def _spelt(self, piece: str) -> bytes:
         if piece in self.ids:
-            return (self.ids[piece],)
-        return tuple(self.bytes[b] for b in piece.encode()) if self.bytes else (self.unknown,)
+            return array("i", [self.ids[piece]]).tobytes()
+        return array("i", [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]).tobytes()
 
-    def encode(self, texts: list[str | None], known: dict[str, tuple[int, ...]]) -> list[list[int]]:
+    def encode(self, texts: list[str | None], known: Words) -> list[array]:
         """Piece ids of each text.  ``known`` holds the words met so far and gets the new ones."""
+        known.make_room()
         parts = [self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = set().union(*parts).difference(known)
-        known.update(self.segment(sorted(new)))
-        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in parts]
+        known.add(self.segment(known.unknown(set().union(*parts))))
+        return [array("i", b"".join(map(known.recent.__getitem__, words))) for words in parts]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids; bytes that are no UTF-8 become U+FFFD."""
         text = b"".join(map(self.values.__getitem__, ids)).decode(errors="replace").replace(MARK, " ")
         return text[1:] if text.startswith(" ") else text
@@ -185,20 +226,20 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     rows = docs.withColumns({"token_ids": F.array().cast("array<int>"), "round_trip": F.lit(False)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, known = _vocabulary(model), {}
+        vocabulary, known = _vocabulary(model), Words()
         for batch in batches:
             for piece in slices(batch, "text"):
                 texts = piece["text"].to_pylist()
-                if len(known) > WORDS_KEPT or sum(map(len, known)) > CHARACTERS_KEPT:
-                    known.clear()
                 ids = vocabulary.encode(texts, known)
-                same = [vocabulary.decode(i) == t for i, t in zip(ids, texts)]
-                for name, values in (("token_ids", ids), ("round_trip", same)):
+                same = pa.array([vocabulary.decode(i) == t for i, t in zip(ids, texts)], pa.bool_())
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                packed = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
+                for name, values in (("token_ids", packed), ("round_trip", same)):
                     at = piece.schema.get_field_index(name)
-                    piece = piece.set_column(at, name, pa.array(values, piece.schema.field(at).type))
+                    piece = piece.set_column(at, piece.schema.field(at), values.cast(piece.schema.field(at).type))
                 yield piece
         vocabulary.forget()
-        known.clear()
+        del known
         free_memory()
 
     return rows.mapInArrow(run, rows.schema)

@@ -3,6 +3,7 @@
 import os
 import random
 import tracemalloc
+from array import array
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from ledgerline.llm import vector_search
 from ledgerline.llm.labelled_pages import labelled_pages
 from ledgerline.llm.main_text import default_model, extract_main_text, leaf_blocks
 from ledgerline.llm.queries import tokenizer_file
-from ledgerline.llm.subwords import Vocabulary, decode_texts, encode_texts
+from ledgerline.llm.subwords import Vocabulary, Words, decode_texts, encode_texts
 
 
 def test_main_text_of_held_out_pages():
@@ -85,7 +86,7 @@ def test_memory_for_a_long_text_without_spaces():
         vocabulary = Vocabulary(file.read())
     text = "".join(random.Random(5).choices("的一是不了人我在有他这中大来上国个到说们", k=5_000))
     tracemalloc.start()
-    ids = vocabulary.encode([text], {})[0]
+    ids = vocabulary.encode([text], Words())[0].tolist()
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert ids == sentencepiece.SentencePieceProcessor(model_file=tokenizer_file()).encode(text)
@@ -112,7 +113,8 @@ def test_unigram_paths_have_the_best_score():
 
     words = sorted({"▁" + "".join(rng.choices("abc", k=rng.randint(1, 9))) for _ in range(200)})
     names = {i: n for n, i in vocabulary.ids.items()}
-    for word, ids in vocabulary.segment(words):
+    for word, packed in vocabulary.segment(words):
+        ids = array("i", packed)
         assert "".join(names[i] for i in ids) == word
         assert sum(vocabulary.scores[names[i]] for i in ids) == pytest.approx(best(word))
 
