@@ -3,16 +3,19 @@
 A window is ``width`` consecutive words of one text.  Every window gets a rolling (Rabin-Karp) hash, the hashes are
 counted over the whole corpus, and the windows that occur more than once merge into maximal word intervals.
 
-The hashes travel packed: a map task sends, for each slice of texts and each range of hash values, one row with
-all hashes of the slice in that range and the places they came from.  That is about ten bytes a window, where a
-row for each window takes over twice as much.  A window that repeats inside a slice is settled there, and only one
-copy of its hash is sent on, so the number of copies of a passage does not decide how much one task receives.
-Two different windows with equal 64-bit hashes would both be removed; among n windows n**2 / 2**65 such pairs are
-expected.
+The hashes travel packed: a map task sends, for each slice of texts and each range, one row with all hashes of the slice in
+that range and their places in the slice, and one row for the slice that tells which places belong to which text.  That is
+about ten bytes a window, however many ranges there are, where a row for each window takes over twice as much.  A window
+that repeats inside a slice is settled there, and only one copy of its hash is sent on, so the number of copies of a passage
+does not decide how much one task receives.
+
+The range comes from the first and the last word, not from the hash.  Two different windows are confused only when their
+64-bit hashes and their ranges are equal; among n windows in r ranges n**2 / (r * 2**65) such pairs are expected.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -34,7 +37,10 @@ WINDOWS_PER_GROUP = 2_000_000
 #: Bytes that a word and the space behind it take, roughly; only used to choose the number of groups.
 BYTES_PER_WORD = 6
 
-PACKED = "home long, part int, certain boolean, hashes binary, keys binary, counts binary, starts binary"
+#: Text whose windows are packed together.
+PACKED_BYTES = 2 << 20
+
+PACKED = "home long, part int, hashes binary, places binary, keys binary, sizes binary"
 INTERVALS = "key long, spans array<struct<start:int,end:int>>"
 
 _WORD_AND_SPACE = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
@@ -56,21 +62,21 @@ def window_hashes(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     return mixed * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _pack_places(keys: np.ndarray, text_of: np.ndarray, starts: np.ndarray) -> dict[str, bytes]:
-    """Places (text, first word), ordered by text: small differences, split into byte planes that compress well."""
-    first = np.flatnonzero(np.diff(text_of, prepend=-1))
-    steps = np.diff(starts.astype(np.uint32), prepend=np.uint32(0))
-    return {
-        "keys": keys[text_of[first]].tobytes(),
-        "counts": np.diff(first, append=len(text_of)).astype(np.uint32).tobytes(),
-        "starts": steps.view(np.uint8).reshape(-1, 4).T.tobytes(),
-    }
+def _pack_places(places: np.ndarray) -> bytes:
+    """Ascending places as differences, split into byte planes that compress well."""
+    steps = np.diff(places.astype(np.uint32), prepend=np.uint32(0))
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
 
+def _unpack_places(places: bytes) -> np.ndarray:
+    planes = np.frombuffer(places, np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.int64)
 
-def _unpack_places(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(row["starts"], np.uint8).reshape(4, -1)
-    starts = np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
-    return np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.uint32)), starts
+
+def _ranges(tokens: np.ndarray, begins: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """The range of each window, from its first and last word."""
+    ends = tokens[begins] * np.uint64(BASE) + tokens[begins + width - 1]
+    return (ends * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,76 +90,69 @@ def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack_windows(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterator[pa.RecordBatch]:
-    schema = _arrow(("home", pa.int64()), ("part", pa.int32()), ("certain", pa.bool_()), ("hashes", pa.binary()),
-                    ("keys", pa.binary()), ("counts", pa.binary()), ("starts", pa.binary()))
+    schema = _arrow(("home", pa.int64()), ("part", pa.int32()), ("hashes", pa.binary()), ("places", pa.binary()),
+                    ("keys", pa.binary()), ("sizes", pa.binary()))
     for batch in batches:
-        for piece in slices(batch, "text"):
-            keys = piece["key"].to_numpy()
+        for piece in slices(batch, "text", PACKED_BYTES):
             offsets, words = split_words(piece["text"])
-            text_of = owners(offsets)
-            begins = np.flatnonzero(np.arange(len(words)) + width <= offsets[1:][text_of])
+            begins = np.flatnonzero(np.arange(len(words)) + width <= offsets[1:][owners(offsets)])
             if not len(begins):
                 continue
-            hashes = window_hashes(word_hashes(words), begins, width)
-            text_of = text_of[begins]
-            starts = begins - offsets[text_of]
+            tokens = word_hashes(words)
+            hashes = window_hashes(tokens, begins, width)
             again, first = _repeated(hashes)
-            home = int(keys[text_of[0]])
-            rows = []
-            if again.any():
-                rows.append({"home": home, "part": home % (1 << bits), "certain": True, "hashes": b"",
-                             **_pack_places(keys, text_of[again], starts[again])})
-            part = (hashes >> np.uint64(64 - bits)).astype(np.uint16)
-            for asked, chosen in ((True, ~again), (False, again & first)):
-                where = np.flatnonzero(chosen)
-                where = where[np.argsort(part[where], kind="stable")]
-                cuts = np.searchsorted(part[where], np.arange((1 << bits) + 1))
-                for p in np.flatnonzero(np.diff(cuts)):
-                    own = where[cuts[p]:cuts[p + 1]]
-                    places = _pack_places(keys, text_of[own], starts[own]) if asked else \
-                        {"keys": b"", "counts": b"", "starts": b""}
-                    rows.append({"home": home, "part": int(p), "certain": False, "hashes": hashes[own].tobytes(),
-                                 **places})
+            keys = piece["key"].to_numpy().tobytes()
+            # A repeated task may cut its slices elsewhere, so a slice is named after its texts.
+            home = int.from_bytes(hashlib.blake2b(keys, digest_size=8).digest(), "little", signed=True)
+            rows = [{"home": home, "part": home % (1 << bits), "hashes": b"", "places": _pack_places(begins[again]),
+                     "keys": keys, "sizes": np.diff(offsets).astype(np.uint32).tobytes()}]
+            # In each range, windows to be judged come first; of those settled here one copy follows, for the others.
+            sent = np.flatnonzero(first)
+            settled = again[sent]
+            group = 2 * _ranges(tokens, begins[sent], width, bits) + settled
+            order = np.argsort(group, kind="stable")
+            sent, cuts = sent[order], np.searchsorted(group[order], np.arange((2 << bits) + 1))
+            for part in np.flatnonzero(np.diff(cuts[::2])).tolist():
+                start, middle, end = cuts[2 * part:2 * part + 3]
+                rows.append({"home": home, "part": part, "hashes": hashes[sent[start:end]].tobytes(),
+                             "places": _pack_places(begins[sent[start:middle]]), "keys": b"", "sizes": b""})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _count_windows(table: pa.Table) -> pa.Table:
-    """The places of all windows of one range of hashes that occur more than once."""
+    """The places of all windows of one range that occur more than once; what a slice has settled passes through."""
     free_memory()
     rows = table.to_pylist()
     hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint64) for r in rows])
     again = _repeated(hashes)[0] if len(hashes) else np.zeros(0, bool)
     out, at = [], 0
     for row in rows:
-        n = len(row["hashes"]) // 8
-        keys, starts = _unpack_places(row)
-        hit = np.ones(len(starts), bool) if row["certain"] else again[at:at + n][:len(starts)]
-        at += n
-        if hit.any():
-            new = np.flatnonzero(np.diff(keys[hit], prepend=~keys[hit][:1]))
-            out.append({"home": row["home"], **_pack_places(keys[hit][new], _ranks(new, hit.sum()), starts[hit])})
-    return pa.Table.from_pylist(out, _arrow(("home", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
-                                            ("starts", pa.binary())))
-
-
-def _ranks(begins: np.ndarray, n: int) -> np.ndarray:
-    return np.repeat(np.arange(len(begins)), np.diff(begins, append=n))
+        places = _unpack_places(row["places"])
+        hit = again[at:at + len(places)]
+        at += len(row["hashes"]) // 8
+        if row["keys"]:
+            out.append(row)
+        elif hit.any():
+            out.append({**row, "places": _pack_places(places[hit])})
+    return pa.Table.from_pylist(out, _arrow(*((c, table.schema.field(c).type) for c in ("home", "places", "keys", "sizes"))))
 
 
 def _merge_windows(table: pa.Table, width: int) -> pa.Table:
     """Maximal word intervals covered by the repeated windows of each text of a slice."""
-    places = [_unpack_places(row) for row in table.to_pylist()]
-    keys, starts = (np.concatenate(x) for x in zip(*places))
-    order = np.lexsort((starts, keys))
-    keys, starts = keys[order], starts[order].astype(np.int64)
-    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + width)])
+    rows = table.to_pylist()
+    own = next(row for row in rows if row["keys"])
+    keys, sizes = np.frombuffer(own["keys"], np.int64), np.frombuffer(own["sizes"], np.uint32).astype(np.int64)
+    places = np.unique(np.concatenate([_unpack_places(row["places"]) for row in rows]))
+    ends = np.cumsum(sizes)
+    text = np.searchsorted(ends, places, side="right")
+    starts = places - (ends - sizes)[text]
+    new = np.concatenate([[True], (text[1:] != text[:-1]) | (starts[1:] > starts[:-1] + width)])[:len(places)]
     begin = np.flatnonzero(new)
-    end = np.append(begin[1:], len(keys)) - 1
-    key_of = keys[begin]
-    first = np.flatnonzero(np.concatenate([[True], key_of[1:] != key_of[:-1]]))
+    end = np.append(begin[1:], len(places))[:len(begin)] - 1
+    first = np.flatnonzero(np.diff(text[begin], prepend=-1))
     spans = pa.StructArray.from_arrays([pa.array(starts[begin].astype(np.int32)),
                                         pa.array((starts[end] + width).astype(np.int32))], ["start", "end"])
-    return pa.table({"key": key_of[first],
+    return pa.table({"key": keys[text[begin][first]],
                      "spans": pa.ListArray.from_arrays(np.append(first, len(begin)).astype(np.int32), spans)})
 
 
@@ -171,10 +170,10 @@ def repeated_passages(docs: DataFrame, width: int, id_column: str = "doc_id") ->
     keyed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "repeated"]).alias("row"),
                         F.xxhash64(id_column, "text").alias("key"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(16, max(4, int(size / BYTES_PER_WORD / WINDOWS_PER_GROUP).bit_length()))
+    bits = max(4, int(size / BYTES_PER_WORD / WINDOWS_PER_GROUP).bit_length())
     packed = keyed.select("key", "row.text").mapInArrow(lambda b: _pack_windows(b, width, bits), PACKED)
     counted = packed.groupBy("part").applyInArrow(
-        _count_windows, "home long, keys binary, counts binary, starts binary")
+        _count_windows, "home long, places binary, keys binary, sizes binary")
     merged = counted.groupBy("home").applyInArrow(lambda t: _merge_windows(t, width), INTERVALS)
     # A text is in one slice, unless a repeated task cut its slices elsewhere: then the intervals join here.
     spans = saved(merged.groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("spans")))

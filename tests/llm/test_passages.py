@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import passages
@@ -90,3 +91,12 @@ def test_window_hashes_depend_on_order():
     tokens = np.array([3, 5, 3, 5, 5], np.uint64)
     a, b, c, d = passages.window_hashes(tokens, np.arange(4), 2)
     assert a == c and len({a, b, d}) == 3
+
+
+def test_bytes_a_window_do_not_grow_with_the_ranges():
+    """Made-up texts without repeats, packed for a small and for a large corpus."""
+    rng = random.Random(6)
+    texts = [" ".join(str(rng.random()) for _ in range(300)) for _ in range(300)]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(300)), "text": texts})
+    sizes = [sum(b.nbytes for b in passages._pack_windows([batch], 35, bits)) for bits in (4, 9)]
+    assert sizes[1] < 1.15 * sizes[0]
