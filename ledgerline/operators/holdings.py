@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ranks import bands
+from ledgerline.operators.ranks import band, band_starts
 from ledgerline.session import shared_dir
 
 SUM_TYPE = "decimal(38,2)"
@@ -92,7 +92,7 @@ def rfm_scores(payments: DataFrame) -> DataFrame:
     newest = customers.agg(F.max("last")).first()[0]
     return customers.select(
         "uid", F.date_diff(F.lit(newest).cast("date"), F.col("last")).alias("recency_days"), "n_payments", "total_amt",
-        *[(1 + bands(customers, figure, 5)).alias(score)
+        *[(1 + band(figure, band_starts(customers, figure, 5))).alias(score)
           for score, figure in (("r_score", "day"), ("f_score", "n_payments"), ("m_score", "total_amt"))])
 
 

@@ -25,13 +25,18 @@ def counts_before(df: DataFrame, value: str) -> DataFrame:
             .select(value, "n", (F.col("start") + F.col("_own")).alias("before")))
 
 
-def bands(df: DataFrame, value: str, number: int) -> Column:
-    """The band of each row's value, from 0: ``floor(number * b / n)`` where ``b`` of the ``n`` rows have smaller values.
+def band_starts(df: DataFrame, value: str, number: int) -> list[tuple[int, object]]:
+    """At most ``number`` bands of similar size, each with its smallest value, in order.
 
-    Equal values are in the same band.  ``value`` must not be NULL.
+    A value's band is ``floor(number * b / n)`` where ``b`` of the ``n`` rows have smaller values.  Equal values are in one
+    band, so a band holds no more than its share and the rows of one value.
     """
     total = df.count()
     band = F.floor(F.col("before") * number / F.lit(max(total, 1)).cast("decimal(20,0)")).cast("int").alias("band")
-    begins = counts_before(df.select(value), value).select(value, band).groupBy("band").agg(F.min(value).alias("least"))
-    reached = [F.when(F.col(value) >= F.lit(row["least"]), row["band"]) for row in begins.collect()]
-    return F.greatest(F.lit(0), F.lit(0), *reached)
+    return sorted(tuple(row) for row in counts_before(df.select(value), value).select(value, band)
+                  .groupBy("band").agg(F.min(value)).collect())
+
+
+def band(value: str, starts: list[tuple[int, object]]) -> Column:
+    """The band of a value, 0 below all others."""
+    return F.greatest(F.lit(0), F.lit(0), *[F.when(F.col(value) >= F.lit(start), number) for number, start in starts])

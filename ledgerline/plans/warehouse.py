@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import snapshots as S
 from ledgerline.plans import jobs
+from ledgerline.plans.contacts import CONTACT_CARDS_SQL
 from ledgerline.session import run_dir
 from ledgerline.sources.warehouse import Store, read_parquet_table, read_table, strip_table_prefix
 
@@ -79,6 +80,22 @@ def asset_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.snapshot_changes(accounts, new_dt, old_dt)
 
 
+def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, written and rejected per table by the whole warehouse load."""
+    tables = ("dm_v_as_djk_info", "dm_v_as_djkfq_info", "pri_cust_asset_acct_info", "pri_cust_base_info",
+              "pri_cust_liab_acct_info", "pri_star_info")
+    report = jobs.sync_warehouse_job(spark, Store("parquet", data_dir), Store("parquet", run_dir(spark, "sync")), tables)
+    return spark.createDataFrame(report, "table_name string, rows_read long, rows_written long, rows_rejected long")
+
+
+def parallel_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges through which each table was copied: their keys and their rows read and written."""
+    report = jobs.copy_in_ranges_job(spark, Store("parquet", data_dir), Store("parquet", run_dir(spark, "copy")),
+                                     REPLICATED_TABLES)
+    return spark.createDataFrame(report, "table_name string, range_no int, first_key string, last_key string, "
+                                         "rows_read long, rows_written long")
+
+
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner and balance of every account, loan and card over time, as written to the history table."""
     target = Store("parquet", run_dir(spark, "history"))
@@ -145,6 +162,13 @@ FROM k WHERE NOT in_old OR NOT in_new OR old_bal IS DISTINCT FROM new_bal
 """
 
 
+SYNC_WAREHOUSE_SQL = f"""
+SELECT table_name, rows_read, rows_written, 0::BIGINT AS rows_rejected FROM ({REPLICATE_TABLES_SQL})
+UNION ALL SELECT 'pri_cust_contact_info', (SELECT count(*) FROM pri_cust_contact_info)::BIGINT,
+                 (SELECT count(*) FROM ({CONTACT_CARDS_SQL}))::BIGINT,
+                 (SELECT count(*) FROM pri_cust_contact_info WHERE uid IS NULL)::BIGINT"""
+
+
 def versions_sql(table: str, key: str, amount: str) -> str:
     """Versions by comparing each state with the one on the snapshot before."""
     return f"""

@@ -6,16 +6,19 @@ A :class:`Store` names where tables live.  ``kind`` is one of
 * ``"catalog"`` - tables of the session catalog (Hive metastore), ``<location>.<table>``;
 * ``"jdbc"``    - a JDBC database at URL ``location``; ``options`` carries user, password, driver and so on.
 
-JDBC reads can be split into parallel range scans with ``partition_column``/``bounds``/``num_partitions``;
-without them Spark reads a table through one connection.
+Spark reads a JDBC table through one connection.  A numeric column can split the read into equal steps
+(``partition_column``/``bounds``/``num_partitions``), and :func:`read_ranges` splits it at given keys of any type.
 """
 
 from __future__ import annotations
 
 import time
 from dataclasses import dataclass, field
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Default JDBC write settings of the load: 2000-row batches, no transaction isolation.
 JDBC_BATCH_SIZE = 2000
@@ -66,6 +69,28 @@ def read_table(spark: SparkSession, source: Store, table: str, *, partition_colu
     return reader.load()
 
 
+def read_ranges(spark: SparkSession, source: Store, table: str, key: str, starts: list) -> DataFrame:
+    """The whole table with a column ``range_no``, from 1: rows are dealt by ``key`` at the given starts of ranges.
+
+    Rows below the first start, and those without a key, are in the first range.  A JDBC table is read through one
+    connection for each range, all at the same time; files are scanned once, since Spark reads them in parallel anyway.
+    """
+    if source.kind != "jdbc" or len(starts) < 2:
+        number = F.greatest(F.lit(1), F.lit(1), *[F.when(F.col(f"`{key}`") >= F.lit(start), number)
+                                                  for number, start in enumerate(starts, 1)])
+        return read_table(spark, source, table).withColumn("range_no", number)
+
+    def literal(value) -> str:
+        return "'" + str(value).replace("'", "''") + "'" if not isinstance(value, (int, float, Decimal)) else str(value)
+
+    name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(source.location).quoteIdentifier(key)
+    between = [f"{name} >= {literal(a)} AND {name} < {literal(b)}" for a, b in zip(starts[1:], starts[2:])]
+    ranges = [f"{name} < {literal(starts[1])} OR {name} IS NULL", *between, f"{name} >= {literal(starts[-1])}"]
+    parts = [spark.read.jdbc(source.location, table, predicates=[where], properties=source.options)
+             .withColumn("range_no", F.lit(number)) for number, where in enumerate(ranges, 1)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def strip_table_prefix(df: DataFrame, table: str) -> DataFrame:
     """Rename ``<table>.<column>`` columns to ``<column>``.
 
@@ -109,7 +134,7 @@ def append_table(df: DataFrame, target: Store, table: str, *, mode: str = "appen
     writer.save()
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The path as an object of the file system that Spark reads it from, and that file system."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -123,18 +148,18 @@ def replace_table(df: DataFrame, target: Store, table: str) -> None:
     """
     spark, path, now = df.sparkSession, target.table_path(table), time.time_ns()
     df.write.parquet(f"{path}.new-{now}")
-    old, files = _file_system(spark, path)
-    if files.exists(old) and not files.rename(old, _file_system(spark, f"{path}.old-{now}")[0]):
+    old, files = file_system(spark, path)
+    if files.exists(old) and not files.rename(old, file_system(spark, f"{path}.old-{now}")[0]):
         raise OSError(f"cannot rename {path}")
-    if not files.rename(_file_system(spark, f"{path}.new-{now}")[0], old):
+    if not files.rename(file_system(spark, f"{path}.new-{now}")[0], old):
         raise OSError(f"cannot rename {path}.new-{now}")
 
 
 def restore_table(spark: SparkSession, target: Store, table: str) -> None:
     """If :func:`replace_table` was interrupted after it had moved the old table away, move that one back."""
     path = target.table_path(table)
-    location, files = _file_system(spark, path)
+    location, files = file_system(spark, path)
     if not files.exists(location):
-        moved = files.globStatus(_file_system(spark, f"{path}.old-*")[0])
+        moved = files.globStatus(file_system(spark, f"{path}.old-*")[0])
         if moved and not files.rename(max((m.getPath() for m in moved), key=lambda p: p.getName()), location):
             raise OSError(f"cannot restore {path}")
