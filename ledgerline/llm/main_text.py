@@ -9,6 +9,7 @@ The weights are trained on labelled pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.labelled_pages import labelled_pages
 from ledgerline.llm.words import slices
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[!?/a-zA-Z][^<>]*\Z""",
-                  re.S)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*+)?(?<!<))")
+_TAG_REST = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_WORD = re.compile(r"[a-z]+")
 
@@ -53,25 +54,48 @@ class Block(NamedTuple):
     main: bool
 
 
+def _markup(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Comments, declarations and tags in order: begin, end, "/" of a closing tag, name in lower case, attributes.
+
+    Every character is looked at a fixed number of times.  A tag whose quotes never close ends at the next ``>``, and so do all
+    tags behind it; one that does not end at all takes the rest of the page.
+    """
+    at, quotes_close = 0, True
+    while found := _MARKUP.search(html, at):
+        if found[1]:
+            close = html.find("-->", found.end())
+            at = close + 3 if close >= 0 else len(html)
+        else:
+            rest = _TAG_REST.match(html, found.end()) if found[3] and quotes_close else None
+            if rest:
+                at = rest.end()
+            else:
+                quotes_close = quotes_close and not found[3]
+                at = html.find(">", found.end()) + 1 or len(html)
+        yield found.start(), at, found[2] or "", (found[3] or "").lower(), html[found.end():at - 1]
+        if found[3] and not found[2] and found[3].lower() in HIDDEN:
+            end = re.compile(f"</{re.escape(found[3])}", re.I).search(html, at)
+            at = end.start() if end else len(html)
+            yield at, at, "", "", ""
+
+
 def leaf_blocks(html: str) -> Iterator[Block]:
     """The leaf blocks of a page in order, with character references decoded and white space made single spaces."""
     at, parts, linked, in_link = 0, [], 0, False
     stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+    opened: Counter[str] = Counter()
 
     def block() -> Iterator[Block]:
         if parts and (text := " ".join(unescape("".join(parts)).split())):
             yield Block(text, min(linked, len(text)), *stack[-1][1:])
 
-    while at < len(html):
-        tag = _TAG.search(html, at)
-        text = html[at:tag.start() if tag else len(html)]
+    hidden = False
+    for begin, end, closing, name, attributes in [*_markup(html), (len(html), len(html), "", "", "")]:
+        text = "" if hidden else html[at:begin]
         if text:
             parts.append(text)
             linked += len(text) * in_link
-        if not tag:
-            break
-        at = tag.end()
-        closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
+        at, hidden = end, False
         if not name:
             continue
         if name in INLINE:
@@ -83,18 +107,21 @@ def leaf_blocks(html: str) -> Iterator[Block]:
         yield from block()
         parts, linked, in_link = [], 0, False
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), len(stack))
-            del stack[depth:]
+            while opened[name]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
+                    break
         elif name in HIDDEN:
-            end = re.compile(f"</{name}", re.I).search(html, at)
-            at = end.start() if end else len(html)
+            hidden = True
         elif name not in EMPTY:
             if name in SELF_CLOSING and stack[-1][0] == name or stack[-1][0] == "p":
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             names = " ".join(filter(None, (x for m in _NAMED.finditer(attributes) for x in m.groups()))).lower()
             own = (f"tag={name}", *(f"class={w}" for w in _NAME_WORD.findall(names)))
             stack.append((name, tuple(dict.fromkeys(stack[-1][1] + own)), bool(re.search(r"\bmain\b(?!=)", attributes))
                           and not names))
+            opened[name] += 1
     yield from block()
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import tracemalloc
 from array import array
 
@@ -28,6 +29,19 @@ def test_main_text_of_held_out_pages():
     assert right / total > 0.97
 
 
+def test_malformed_pages():
+    """Made-up pages: open quotes and unfinished tags leave no markup, and any page takes time in proportion to its size."""
+    texts = {'<p class="x>Broken': ["Broken"], '<p class="x>One <b>two</b></p>': ["One two"], "a < b </ x> c": ["a < b c"],
+             "<p>Text</p><p unfinished": ["Text"], "</div></p>Text": ["Text"], "<!-- open <p>": []}
+    for page, blocks in texts.items():
+        assert [b.text for b in leaf_blocks(page)] == blocks
+    for part in ("<a ", "</x>", "<div>", '<a ">" ', '<p class="x', "<!--"):
+        start = time.process_time()
+        list(leaf_blocks(part * (1_000_000 // len(part))))
+        assert time.process_time() - start < 15, part
+
+
+
 def test_article_of_a_page(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
       <div class="ad">Buy now</div><article><h1>A &amp; B</h1><p>First   line<br>goes&nbsp;on.<p>Second "one" &lt;3.</p>
