@@ -266,6 +266,21 @@ def propose_columns(cleaned: DataFrame, catalog: dict[str, list[DetailColumn]])
                     ordinal.cast("int").alias("ordinal"), "nullable"))
 
 
+def extra_columns(cleaned: DataFrame, catalog: dict[str, list[DetailColumn]]) -> DataFrame:
+    """Catalog rows for keys that events of known types carry without a column: text that may be NULL, behind the others."""
+    known = [(t, c.name) for t, columns in catalog.items() for c in columns]
+    keys = (cleaned.where(F.col("event_type").isin(*catalog)) if catalog else cleaned.limit(0)).select(
+        "event_type", F.explode(F.map_keys("fields")).alias("column_name")).distinct()
+    keys = keys.where(~F.struct("event_type", "column_name").isin(*[F.struct(F.lit(t), F.lit(n)) for t, n in known])
+                      if known else F.lit(True))
+    behind = F.lit(0)
+    for event_type, columns in catalog.items():
+        behind = F.when(F.col("event_type") == event_type, columns[-1].ordinal).otherwise(behind)
+    ordinal = behind + F.row_number().over(Window.partitionBy("event_type").orderBy("column_name"))
+    return keys.select("event_type", "column_name", F.lit("STRING").alias("data_type"), ordinal.cast("int").alias("ordinal"),
+                       F.lit(True).alias("nullable"))
+
+
 def insert_statements(cleaned: DataFrame) -> DataFrame:
     """partition, offset, target_table and the INSERT statement of every accepted event.
 

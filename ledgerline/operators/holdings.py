@@ -96,6 +96,42 @@ def rfm_scores(payments: DataFrame) -> DataFrame:
           for score, figure in (("r_score", "day"), ("f_score", "n_payments"), ("m_score", "total_amt"))])
 
 
+def unusual_payments(payments: DataFrame, least_earlier: int = 10, factor: int = 5) -> DataFrame:
+    """Payments above ``factor`` times the average of the customer's earlier ones, when there are ``least_earlier`` of them.
+
+    ``payments`` has ``partition, offset, timestamp, uid, tran_amt``; earlier ones have a smaller (timestamp, partition, offset).
+    Payments are summed hour by hour, and the sums of earlier hours are added, so a very busy customer is never sorted in one
+    task.
+    """
+    rows = payments.where(F.col("uid").isNotNull() & F.col("tran_amt").isNotNull()).withColumn(
+        "hour", F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)))
+    within = (Window.partitionBy("uid", "hour").orderBy("timestamp", "partition", "offset")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    before = Window.partitionBy("uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("uid", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("tran_amt").alias("amt")).select(
+        "uid", "hour", F.sum("n").over(before).alias("n_hours"), F.sum("amt").over(before).alias("amt_hours"))
+    either = lambda a, b: F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
+    summed = (rows.withColumns({"n_own": F.count(F.lit(1)).over(within), "amt_own": F.sum("tran_amt").over(within)})
+              .join(hours, ["uid", "hour"])
+              .select("partition", "offset", "timestamp", "uid", "tran_amt", either("n_own", "n_hours").alias("n_earlier"),
+                      either("amt_own", "amt_hours").cast(SUM_TYPE).alias("earlier_amt")))
+    return summed.where((F.col("n_earlier") >= least_earlier)
+                        & (F.col("tran_amt") * F.col("n_earlier").cast("decimal(16,0)") > F.col("earlier_amt") * factor))
+
+
+def group_exposure(groups: DataFrame, balances: DataFrame) -> DataFrame:
+    """What each group of connected customers owes: loans and card balances of its borrowers.
+
+    ``groups`` has ``uid, group_id, group_size``; a customer without a row there is a group of its own.
+    """
+    borrowers = balances.where((F.col("n_loans") > 0) | (F.col("n_cards") > 0)).join(groups, "uid", "left")
+    total = lambda c: F.sum(c).cast(SUM_TYPE)
+    return (borrowers.groupBy(F.coalesce("group_id", "uid").alias("group_id"))
+            .agg(F.max(F.coalesce("group_size", F.lit(1))).alias("n_customers"), F.count(F.lit(1)).alias("n_borrowers"),
+                 total("loan_bal").alias("loan_bal"), total("card_bal").alias("card_bal"),
+                 total(F.col("loan_bal") + F.col("card_bal")).alias("exposure")))
+
+
 def level_distribution(stars: DataFrame) -> DataFrame:
     """Per star level: distinct customers and their share of all distinct customers.
 

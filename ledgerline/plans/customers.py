@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import holdings as H
 from ledgerline.operators import rating as R
-from ledgerline.plans.contacts import CONTACT_CARDS_SQL, consolidate_contacts
+from ledgerline.plans.contacts import (CONTACT_CARDS_SQL, LINKED_CUSTOMERS_SQL, consolidate_contacts,
+                                       link_customers_by_shared_contact)
 from ledgerline.session import shared_dir
 from ledgerline.sources.warehouse import read_parquet_table
 
@@ -27,6 +28,11 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                               customer_balance_summary(spark, data_dir))
 
 
+def group_credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each group of connected customers owes the bank."""
+    return H.group_exposure(link_customers_by_shared_contact(spark, data_dir), customer_balance_summary(spark, data_dir))
+
+
 def star_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers hold each star level, and their share."""
     return H.level_distribution(read_parquet_table(spark, data_dir, "pri_star_info"))
@@ -92,3 +98,11 @@ SELECT star_level, count(DISTINCT uid)::BIGINT AS n_customers,
        count(DISTINCT uid)::DOUBLE / (SELECT count(DISTINCT uid) FROM pri_star_info) AS share
 FROM pri_star_info GROUP BY star_level
 """
+
+
+GROUP_CREDIT_EXPOSURE_SQL = f"""
+SELECT coalesce(g.group_id, b.uid) AS group_id, max(coalesce(group_size, 1))::BIGINT AS n_customers, count(*)::BIGINT AS n_borrowers,
+       sum(loan_bal)::DECIMAL(38,2) AS loan_bal, sum(card_bal)::DECIMAL(38,2) AS card_bal,
+       sum(loan_bal + card_bal)::DECIMAL(38,2) AS exposure
+FROM ({CUSTOMER_BALANCE_SUMMARY_SQL}) b LEFT JOIN ({LINKED_CUSTOMERS_SQL}) g ON g.uid = b.uid
+WHERE n_loans > 0 OR n_cards > 0 GROUP BY 1"""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import events as EV
 from ledgerline.operators import messages as M
-from ledgerline.operators.holdings import rfm_scores
+from ledgerline.operators.holdings import rfm_scores, unusual_payments
+from ledgerline.plans.jobs import load_events_job, recover_events_job
+from ledgerline.session import run_dir
 from ledgerline.sources.warehouse import read_parquet_table
 
 #: Relative rank error allowed for the amount quantiles is 0.01; 1/accuracy stays well below it.
@@ -142,6 +144,20 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_scores(load_shop_detail(spark, data_dir))
 
 
+def unusual_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant payments far above what the same customer paid before."""
+    times = read_parquet_table(spark, data_dir, "txn_messages").select("partition", "offset", "timestamp")
+    payments = load_shop_detail(spark, data_dir).select("partition", "offset", "uid", "tran_amt")
+    return unusual_payments(payments.join(times, ["partition", "offset"]))
+
+
+def recover_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined events that load once the detail tables are extended to fit them."""
+    target, columns = run_dir(spark, "detail"), read_parquet_table(spark, data_dir, "detail_columns")
+    load_events_job(spark, M.dedup(read_parquet_table(spark, data_dir, "txn_messages")), columns, target, load_id="first")
+    return recover_events_job(spark, target, columns, load_id="recovered")
+
+
 # DuckDB statements of what the event queries return, over views named like the tables.  The event load is
 # restated with DuckDB's JSON functions: envelope checks, last value per repeated key, the sa rename, quote
 # deletion, the catalog checks and the typed projection.  DuckDB re-prints numbers, so a number's text is
@@ -298,3 +314,12 @@ SELECT uid, ((SELECT max(last) FROM u) - last)::INT AS recency_days, n_payments,
        (1 + 5 * (rank() OVER (ORDER BY n_payments) - 1) // count(*) OVER ())::INT AS f_score,
        (1 + 5 * (rank() OVER (ORDER BY total_amt) - 1) // count(*) OVER ())::INT AS m_score
 FROM u"""
+
+UNUSUAL_PAYMENT_ALERTS_SQL = f"""
+SELECT * FROM (
+  SELECT "partition", "offset", "timestamp", uid, tran_amt, count(*) OVER w AS n_earlier,
+         coalesce(sum(tran_amt) OVER w, 0)::DECIMAL(38,2) AS earlier_amt
+  FROM ({LOAD_SHOP_DETAIL_SQL}) JOIN (SELECT "partition", "offset", "timestamp" FROM txn_messages) USING ("partition", "offset")
+  WHERE uid IS NOT NULL AND tran_amt IS NOT NULL
+  WINDOW w AS (PARTITION BY uid ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+WHERE n_earlier >= 10 AND tran_amt * n_earlier > 5 * earlier_amt"""

@@ -140,14 +140,14 @@ def file_system(spark: SparkSession, path: str):
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def replace_table(df: DataFrame, target: Store, table: str) -> None:
-    """Make ``df``, which may be computed from the table itself, the new content of a table in a Parquet store.
+def replace_files(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Make ``df``, which may be computed from the files at ``path``, their new content.
 
-    The new table is written beside the old one and takes its name only when it is complete.  The old one stays there
-    as ``<table>.parquet.old-<time>``, for the store's owner to delete.
+    The new files are written beside the old ones and take their name only when they are complete.  The old ones stay
+    there as ``<path>.old-<time>``, for their owner to delete.
     """
-    spark, path, now = df.sparkSession, target.table_path(table), time.time_ns()
-    df.write.parquet(f"{path}.new-{now}")
+    spark, now = df.sparkSession, time.time_ns()
+    df.write.partitionBy(*partition_by).parquet(f"{path}.new-{now}")
     old, files = file_system(spark, path)
     if files.exists(old) and not files.rename(old, file_system(spark, f"{path}.old-{now}")[0]):
         raise OSError(f"cannot rename {path}")
@@ -155,6 +155,11 @@ def replace_table(df: DataFrame, target: Store, table: str) -> None:
         raise OSError(f"cannot rename {path}.new-{now}")
 
 
+def replace_table(df: DataFrame, target: Store, table: str) -> None:
+    """Make ``df``, which may be computed from the table itself, the new content of a table in a Parquet store."""
+    replace_files(df, target.table_path(table))
+
+
 def restore_table(spark: SparkSession, target: Store, table: str) -> None:
     """If :func:`replace_table` was interrupted after it had moved the old table away, move that one back."""
     path = target.table_path(table)
