@@ -179,12 +179,14 @@ def _grouped(docs: DataFrame, shingle: int, bits: int, id_column: str, longest:
         links = links.unionByName(_common_neighbours(crowded, bits))
     linked = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
     groups = connected_components(linked, links).withColumnRenamed("node", "fingerprint")
-    named = distinct.join(groups, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
+    # Only linked fingerprints need the smallest id of their group; others keep their own.
     order = F.struct(F.col("first").isNull().alias("unnamed"), "first", "fingerprint")
-    names = named.groupBy("component").agg(F.min("first").alias("component_id"),
-                                           F.min(order)["fingerprint"].alias("first_print"))
-    members = named.select("fingerprint", "component").join(names, "component").drop("component")
+    named = saved(distinct.join(groups, "fingerprint"))
+    names = named.groupBy("component").agg(F.min("first").alias("component_id"), F.min(order)["fingerprint"].alias("first_print"))
+    joined = named.select("fingerprint", "component").join(sent_if_small(names, F.lit(24)), "component").drop("component")
+    members = distinct.join(joined.withColumn("linked", F.lit(True)), "fingerprint", "left").select(
+        "fingerprint", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("first")).alias("component_id"),
+        F.coalesce("first_print", "fingerprint").alias("first_print"))
     first = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("first_print"))
     return prints.join(members, "fingerprint").select("id", "fingerprint", "component_id", first.alias("first"))
 
