@@ -8,7 +8,9 @@ writes to, with Spark's handling of retried tasks.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -37,17 +39,22 @@ SAMPLE_CHARACTERS = 4_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NEEDED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length")
 
-RECORDS = ("file string, record_type string, page_id long, url string, refers_to long, payload_bytes long, "
+RECORDS = ("file string, record_type string, record_id string, page_id long, url string, refers_to long, payload_bytes long, "
            "payload_digest string, payload binary, problem string")
 
+#: Digests that records may declare, by the name in front of them.
+DIGESTS = {"sha1": hashlib.sha1, "sha-1": hashlib.sha1, "sha256": hashlib.sha256, "sha-256": hashlib.sha256,
+           "sha512": hashlib.sha512, "md5": hashlib.md5}
+
 
 def _record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
 def _page_id(record_id: str | None) -> int | None:
-    digits = (record_id or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(digits) if digits else None
+    """The page_id in an id that :func:`write_archives` gave; other archives name their records otherwise."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(found[1]) if found else None
 
 
 def build_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None,
@@ -67,7 +74,18 @@ def build_record(page_id: int, url: str | None, payload: bytes, digest: str, ref
 
 
 def _headers(part: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in part.decode().split("\r\n")[1:] if ": " in line)
+    """Header lines by lower-case name; lines that begin with white space continue the one before."""
+    lines = re.sub(r"\r\n[ \t]+", " ", part.decode(errors="replace")).split("\r\n")[1:]
+    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _matches(payload: bytes, declared: str) -> bool:
+    """Whether a digest like ``sha1:<base 32>`` or ``sha256:<hex>`` is that of the payload; unknown kinds are not checked."""
+    kind, _, value = declared.partition(":")
+    if kind.lower() not in DIGESTS:
+        return True
+    digest = DIGESTS[kind.lower()](payload).digest()
+    return value.lower() in (digest.hex(), base64.b32encode(digest).decode().lower())
 
 
 def parse_record(record: bytes) -> dict:
@@ -76,21 +94,27 @@ def parse_record(record: bytes) -> dict:
     if not head.startswith(b"WARC/1."):
         raise ValueError("no WARC version line")
     headers = _headers(head)
-    if missing := [name for name in _NEEDED if name not in headers]:
+    if missing := [name for name in _NEEDED if name.lower() not in headers]:
         raise ValueError(f"header missing: {missing[0]}")
-    length = int(headers["Content-Length"])
+    length = int(headers["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"Content-Length is {length}, the block has {len(rest) - 4} bytes")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha256:")
-    declared, response = int(_headers(http).get("Content-Length", -1)), headers["WARC-Type"] == "response"
-    if response and declared != len(payload):
+    payload, http, whole = rest[:length], {}, headers["warc-type"] != "revisit"
+    if payload.startswith(b"HTTP/"):
+        start, _, payload = payload.partition(b"\r\n\r\n")
+        http = _headers(start)
+    declared = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
+    if whole and declared is not None and "transfer-encoding" not in http and declared != len(payload):
         raise ValueError(f"the payload has {len(payload)} bytes instead of {declared}")
-    if response and hashlib.sha256(payload).hexdigest() != digest:
+    digest = headers.get("warc-payload-digest", "")
+    if whole and not _matches(payload, digest):
         raise ValueError("the payload does not match its digest")
-    return {"record_type": headers["WARC-Type"], "page_id": _page_id(headers["WARC-Record-ID"]),
-            "url": headers.get("WARC-Target-URI"), "refers_to": _page_id(headers.get("WARC-Refers-To")),
-            "payload_bytes": declared, "payload_digest": digest, "payload": payload if response else None}
+    own = re.fullmatch(r"sha-?256:([0-9a-f]{64})", digest.lower())
+    return {"record_type": headers["warc-type"], "record_id": headers["warc-record-id"],
+            "page_id": _page_id(headers["warc-record-id"]), "url": headers.get("warc-target-uri"),
+            "refers_to": _page_id(headers.get("warc-refers-to")), "payload_bytes": len(payload) if whole else declared,
+            "payload_digest": own[1] if own else hashlib.sha256(payload).hexdigest() if whole else None,
+            "payload": payload if whole else None}
 
 
 def _frames(content: memoryview) -> Iterator[memoryview]:
@@ -121,12 +145,15 @@ def read_records(content: bytes) -> Iterator[dict]:
     view, dictionary = memoryview(content), None
     if len(view) >= 8 and struct.unpack_from("<I", view)[0] == DICTIONARY_MAGIC:
         size = struct.unpack_from("<I", view, 4)[0]
-        dictionary = zstandard.ZstdCompressionDict(bytes(view[8:8 + size]))
+        held = bytes(view[8:8 + size])
+        if held.startswith(struct.pack("<I", FRAME_MAGIC)):  # the dictionary may be compressed itself
+            held = zstandard.ZstdDecompressor().decompressobj().decompress(held)
+        dictionary = zstandard.ZstdCompressionDict(held)
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     try:
         for frame in _frames(view):
             try:
-                yield parse_record(reader.decompress(frame))
+                yield parse_record(reader.decompressobj().decompress(frame))
             except (ValueError, zstandard.ZstdError) as bad:
                 yield {"problem": str(bad)}
     except (ValueError, struct.error, zstandard.ZstdError) as bad:
@@ -177,9 +204,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all archives in ``folder``, one row each.
+    """The records of all archives in ``folder``, one row each, also of archives that others wrote.
 
-    ``payload_bytes`` and ``payload_digest`` describe the full payload, also of a record that only refers to it.
+    ``payload_bytes`` and ``payload_digest`` (SHA-256) describe the full payload, also of a record that only refers to it, as far
+    as that record tells.  ``page_id`` and ``refers_to`` are null where records are not named after pages.
     ``problem`` tells what is wrong with a record that cannot be used; its other fields are then null.
     """
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Web archives come back as written; shards follow jump consistent hashing."""
 
+import base64
 import hashlib
 from collections import Counter, defaultdict
 
@@ -30,6 +31,37 @@ def test_round_trip(spark, scratch_dir):
         assert r["payload"] == (None if expected[0] == "revisit" else payload)
 
 
+def foreign_archive(compressed: bool) -> bytes:
+    """A made-up archive as other tools write them: ids, digests and records of other kinds."""
+    body = b"<p>" + b"some words of a page " * 20
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n"
+
+    def record(kind, block, *more):
+        lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}-{len(more)}>", "warc-date: 2026-01-01T00:00:00Z",
+                 *more, f"Content-Length: {len(block)}"]
+        return "\r\n".join(["WARC/1.0", *lines, "", ""]).encode() + block + b"\r\n\r\n"
+
+    records = [record("warcinfo", b"software: x\r\n"), record("response", http + body, f"WARC-Payload-Digest: sha1:{sha1}"),
+               record("response", http + body), record("response", http + body, "WARC-Payload-Digest: sha1:AAAA", "X: y"),
+               record("revisit", http, f"WARC-Payload-Digest: sha1:{sha1}")]
+    dictionary = zstandard.train_dictionary(2000, [f"{i} WARC-Type: {'words ' * (i % 9)}{i * i}".encode() for i in range(900)])
+    held = zstandard.ZstdCompressor().compress(dictionary.as_bytes()) if compressed else dictionary.as_bytes()
+    writer = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    frames = b"".join(writer.compress(r) for r in records)
+    return warc.DICTIONARY_MAGIC.to_bytes(4, "little") + len(held).to_bytes(4, "little") + held + frames
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_archives_of_others(compressed):
+    info, good, plain, wrong, revisit = warc.read_records(foreign_archive(compressed))
+    assert (info["record_type"], info["payload"]) == ("warcinfo", b"software: x\r\n")
+    assert good["payload"] == plain["payload"] and good["payload_digest"] == hashlib.sha256(good["payload"]).hexdigest()
+    assert good["record_id"] == "<urn:uuid:response-1>" and good["page_id"] is None
+    assert wrong == {"problem": "the payload does not match its digest"}
+    assert (revisit["record_type"], revisit["payload"], revisit["payload_digest"]) == ("revisit", None, None)
+
+
 def test_archives_are_plain_zstandard(spark, scratch_dir):
     """Another reader that knows the dictionary can read the whole file."""
     rows = [(i, "http://a", f"<html><body>{i} {'words in a page ' * 9}{i * i}</body></html>") for i in range(400)]
