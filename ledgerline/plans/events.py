@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import events as EV
 from ledgerline.operators import messages as M
 from ledgerline.operators.holdings import rfm_scores, unusual_payments
-from ledgerline.plans.jobs import load_events_job, recover_events_job
+from ledgerline.plans.jobs import (CUSTOMER_TABLES, load_events_job, pseudonymized_export_job,
+                                   recover_events_job)
 from ledgerline.session import run_dir
-from ledgerline.sources.warehouse import read_parquet_table
+from ledgerline.sources.warehouse import Store, read_parquet_table, read_table
 
 #: Relative rank error allowed for the amount quantiles is 0.01; 1/accuracy stays well below it.
 QUANTILE_ACCURACY = 10_000
@@ -158,6 +161,23 @@ def recover_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_events_job(spark, target, columns, load_id="recovered")
 
 
+#: Secret of the export that the query makes; give the job one of your own.
+SAMPLE_SECRET = "export"
+
+
+def pseudonymized_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer token, its rows in each table of a pseudonymized export."""
+    target = Store("parquet", run_dir(spark, "export"))
+    pseudonymized_export_job(spark, Store("parquet", data_dir), target, load_events(spark, data_dir), SAMPLE_SECRET)
+    names = dict(zip((*CUSTOMER_TABLES, "events"), ("n_base", "n_contacts", "n_accounts", "n_loans", "n_cards", "n_plans",
+                                                    "n_ratings", "n_events")))
+    uid = lambda table: F.try_element_at("fields", F.lit("uid")) if table == "events" else F.col("uid")
+    rows = [read_table(spark, target, table).select(uid(table).alias("uid_token"), F.lit(name).alias("kind"))
+            for table, name in names.items()]
+    return (reduce(DataFrame.unionByName, rows).where(F.col("uid_token").isNotNull()).groupBy("uid_token")
+            .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in names.values()]))
+
+
 # DuckDB statements of what the event queries return, over views named like the tables.  The event load is
 # restated with DuckDB's JSON functions: envelope checks, last value per repeated key, the sa rename, quote
 # deletion, the catalog checks and the typed projection.  DuckDB re-prints numbers, so a number's text is
