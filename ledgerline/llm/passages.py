@@ -38,7 +38,7 @@ WINDOWS_PER_GROUP = 2_000_000
 BYTES_PER_WORD = 6
 
 #: Text whose windows are packed together.
-PACKED_BYTES = 2 << 20
+PACKED_BYTES = 1 << 20
 
 PACKED = "home long, part int, hashes binary, places binary, keys binary, sizes binary"
 INTERVALS = "key long, spans array<struct<start:int,end:int>>"
