@@ -188,7 +188,7 @@ def _grouped(docs: DataFrame, shingle: int, bits: int, id_column: str, longest:
         "fingerprint", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("first")).alias("component_id"),
         F.coalesce("first_print", "fingerprint").alias("first_print"))
     first = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("first_print"))
-    return prints.join(members, "fingerprint").select("id", "fingerprint", "component_id", first.alias("first"))
+    return prints.join(sent_if_small(members, F.lit(40)), "fingerprint").select("id", "fingerprint", "component_id", first.alias("first"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int, bits: int, id_column: str = "doc_id",
