@@ -5,8 +5,9 @@ import decimal
 import math
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.functions.event_json import parse_event
+from ledgerline.functions.event_json import parse_envelope, parse_event
 from ledgerline.operators import events as EV
 
 
@@ -145,3 +146,18 @@ def test_nested_values_keep_their_text():
     line = r'{"eventType":"shop","eventBody":{"a": {"x" : "caf\u00e9 \" y", "x": [1.50, "a\/b"]}, "b":1e5, "b" : 2.0 }}'
     assert parse_event(line.encode())[2] == [
         {"key": "a", "value": r'{"x":"caf\u00e9 \" y","x":[1.50,"a\/b"]}'}, {"key": "b", "value": "2.0"}]
+
+
+def test_events_parsed_in_batches_equal_those_parsed_alone(spark):
+    """Made-up lines, all kinds of values and rejects among them; the fields come out of the parser as a map."""
+    lines = [b'{"eventType":"a","eventBody":{"y":"it\'s","x":1.50,"z":null}}', b"", b'{"eventType":"a","eventBody":{}}', None,
+             b'{"eventType":"a","eventBody":{"z":[1, "a b"],"x":true,"y":"\\ud800"}}', b'{"eventType":"a","eventBody":{"a b":1}}',
+             b'{"eventDate":"d","eventType":"b","eventBody":"{\\"y\\": 2}"}']
+    df = spark.createDataFrame([(0, i, line) for i, line in enumerate(lines)], "partition int, offset long, value binary")
+    assert isinstance(df.select(parse_envelope(F.col("value")).alias("p")).schema["p"].dataType["fields"].dataType, T.MapType)
+    for rows in (df, df.where("offset in (1, 3)"), df.limit(0)):
+        for r in EV.parse_events(rows).collect():
+            date, event_type, fields, reason = parse_event(lines[r["offset"]])
+            fields = None if fields is None else [(f["key"], f["value"]) for f in fields]
+            found = None if r["fields"] is None else list(r["fields"].items())
+            assert (r["event_date"], r["event_type"], found, r["reason"]) == (date, event_type, fields, reason)
