@@ -68,6 +68,17 @@ def test_recovered_events_leave_the_quarantine(spark, small_dir, scratch_dir):
     assert jobs.recover_events_job(spark, scratch_dir, columns, load_id="again").count() == 0
 
 
+def test_an_event_quarantined_by_two_loads_is_recovered_once_for_each(spark, scratch_dir):
+    # Made up for the test.
+    line = [(0, 1, bytearray(b'{"eventType":"fx","eventBody":{"rate":"1.5"}}'))]
+    lines = spark.createDataFrame(line, "partition int, offset long, value binary")
+    columns = spark.createDataFrame([("shop", "uid", "STRING", 1, False)],
+                                    "event_type string, column_name string, data_type string, ordinal int, nullable boolean")
+    for load_id in ("a", "b"):
+        jobs.load_events_job(spark, lines, columns, scratch_dir, load_id=load_id)
+    assert jobs.recover_events_job(spark, scratch_dir, columns, load_id="recovered").count() == 2
+
+
 def test_each_payment_is_enriched_once_across_a_restart(spark, small_dir, scratch_dir):
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     os.makedirs(topic)
