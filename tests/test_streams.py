@@ -12,6 +12,7 @@ from ledgerline.plans import streams
 from ledgerline.sources.topic import read_topic_stream
 from ledgerline.streaming.horizon import kept_messages, run_horizon_dedup
 from ledgerline.streaming.ingest import run_ingest
+from ledgerline.streaming.payloads import BUCKETS, StateSize, state_size
 
 
 def _split_topic(small_dir, folder, parts=3):
@@ -159,3 +160,13 @@ def test_streams_of_an_empty_topic_return_no_rows(spark, small_dir, scratch_dir)
     spark.read.parquet(f"{small_dir}/txn_messages.parquet").limit(0).write.parquet(f"{scratch_dir}/txn_messages.parquet")
     for query in (streams.ingest_transaction_stream, streams.hourly_message_counts, streams.dedup_messages_within_horizon):
         assert query(spark, scratch_dir).isEmpty()
+
+
+def test_the_state_of_a_large_topic_is_shared_by_more_tasks(spark, small_dir, scratch_dir):
+    small, large = state_size(spark, 1 << 20), state_size(spark, 8 << 30)
+    assert (small.buckets, small.tasks) == (BUCKETS, 8) and (large.buckets, large.tasks) == (32768, 256)
+    run_ingest(streams.topic_stream(spark, small_dir), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", size=StateSize(2048, 11))
+    assert len([name for name in os.listdir(f"{scratch_dir}/checkpoint/state/0") if name.isdigit()]) == 11
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    firsts = spark.read.parquet(f"{small_dir}/txn_messages.parquet").where("value is not null").select("value").distinct()
+    assert spark.read.parquet(f"{scratch_dir}/out/ingested").count() == firsts.count()
