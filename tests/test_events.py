@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.event_json import parse_envelope, parse_event
 from ledgerline.operators import events as EV
+from ledgerline.plans.events import load_shop_detail
 
 
 def test_parse_reasons_in_order():
@@ -161,3 +162,16 @@ def test_events_parsed_in_batches_equal_those_parsed_alone(spark):
             fields = None if fields is None else [(f["key"], f["value"]) for f in fields]
             found = None if r["fields"] is None else list(r["fields"].items())
             assert (r["event_date"], r["event_type"], found, r["reason"]) == (date, event_type, fields, reason)
+
+
+def test_lines_that_cannot_be_of_a_type_are_left_out_before_parsing(spark, small_dir, scratch_dir):
+    # Made up for this test; the second payment spells its type with an escape.
+    lines = ['{"eventType":"shop","eventBody":{"uid":"1"}}', '{"eventType":"\\u0073hop","eventBody":{"uid":"2"}}',
+             '{"eventType":"sa","eventBody":{"uid":"3"}}', '{"eventType":"sa","eventBody":{"uid":"shop"}}', "", None]
+    lines = [(i, line) for i, line in enumerate(lines)]
+    topic = spark.createDataFrame(lines, "offset long, line string").select(
+        F.lit(0).alias("partition"), "offset", F.col("line").cast("binary").alias("value"))
+    assert {r.offset for r in topic.where(EV.may_be_type(F.col("value"), "shop")).collect()} == {0, 1, 3}
+    topic.write.parquet(f"{scratch_dir}/txn_messages.parquet")
+    spark.read.parquet(f"{small_dir}/detail_columns.parquet").write.parquet(f"{scratch_dir}/detail_columns.parquet")
+    assert {(r.offset, r.uid) for r in load_shop_detail(spark, scratch_dir).collect()} == {(0, "1"), (1, "2")}
